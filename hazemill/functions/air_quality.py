@@ -16,6 +16,11 @@ class Band(NamedTuple):
     aqi_low: int
     aqi_high: int
 
+    @property
+    def slope(self) -> float:
+        """Index points per µg/m³."""
+        return (self.aqi_high - self.aqi_low) / (self.pm25_high - self.pm25_low)
+
 
 # The US EPA's 2012 breakpoints for PM2.5. A band's position is its risk level.
 BANDS = (
@@ -58,9 +63,8 @@ def _index_within_band(pm25: Column) -> Column:
     """The unrounded index, or null for a concentration that lies in no band."""
 
     def line(band: Band) -> Column:
-        slope = (band.aqi_high - band.aqi_low) / (band.pm25_high - band.pm25_low)
         inside = pm25.between(band.pm25_low, band.pm25_high)
-        return F.when(inside, slope * (pm25 - band.pm25_low) + band.aqi_low)
+        return F.when(inside, band.slope * (pm25 - band.pm25_low) + band.aqi_low)
 
     return F.coalesce(*map(line, BANDS))
 

@@ -1,7 +1,7 @@
 """Timestamps as sensors send them: `2023-06-15T08:00:00+05:30`.
 
 Analysis uses the wall clock as written. Only the study period is judged by the true instant.
-Nothing here uses a zoned timestamp type, so the session's time zone has no effect.
+The session's time zone has no effect on either.
 """
 
 from datetime import date
@@ -36,17 +36,32 @@ def written_hour(text: Column) -> Column:
     return F.substring(text, 12, 2).try_cast("int")
 
 
+def _since_1970(unit: str, amount: Column) -> Column:
+    return F.timestamp_add(unit, amount, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def utc_time(text: Column) -> Column:
     """The instant of a valid timestamp on the UTC clock."""
-    sign = F.substring(text, 20, 1)
-    size = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
-    shift = F.when(sign == "+", -size).when(sign == "-", size).otherwise(0)
-    return F.timestamp_add("MINUTE", shift, F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    return _since_1970("SECOND", F.unix_seconds(text.try_cast("timestamp")))
+
+
+def written_within(text: Column, first_date: date, last_date: date, margin_days: int) -> Column:
+    """Whether the written date lies in a span that is widened by a margin at both ends.
+
+    This compares plain texts, so Parquet can skip row groups by it.
+    """
+    start = F.date_sub(F.lit(first_date), margin_days)
+    stop = F.date_add(F.lit(last_date), margin_days + 1)
+    return (text >= start.cast("string")) & (text < stop.cast("string"))
 
 
 def falls_within(text: Column, first_date: date, last_date: date) -> Column:
-    """Whether the instant lies in a span of whole UTC days; null for an invalid timestamp."""
-    inside = utc_time(text).cast("date").between(first_date, last_date)
+    """Whether the instant lies in a span of whole UTC days; null for an invalid timestamp.
+
+    An offset is less than a day, so the instant is not computed for dates well inside the span.
+    """
+    well_inside = written_within(text, first_date, last_date, margin_days=-1)
+    inside = well_inside | utc_time(text).cast("date").between(first_date, last_date)
     return F.when(is_valid_timestamp(text), inside)
 
 
@@ -67,4 +82,4 @@ def clock_hour_of_day(clock: Column) -> Column:
 
 def clock_time(clock: Column) -> Column:
     """A `clock_hour` as a timestamp without zone."""
-    return F.timestamp_add("HOUR", clock, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return _since_1970("HOUR", clock)

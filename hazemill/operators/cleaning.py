@@ -61,7 +61,8 @@ def account_by_sensor(readings: DataFrame) -> DataFrame:
 def within_period(readings: DataFrame, study: Study) -> DataFrame:
     """The raw readings whose true instant lies in the study period, with it as `utc_time`."""
     text = F.col("datetime")
+    near = timestamps.written_within(text, study.first_date, study.last_date, margin_days=1)
     inside = timestamps.falls_within(text, study.first_date, study.last_date)
-    return readings.where(inside).select(
+    return readings.where(near & inside).select(
         *READING_COLUMNS, timestamps.utc_time(text).alias("utc_time")
     )

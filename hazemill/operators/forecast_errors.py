@@ -11,13 +11,14 @@ from hazemill.columns import HOURLY_KEY, STATION_HOUR_KEY
 from hazemill.functions import air_quality, calendar, scores
 from hazemill.functions.numeric import comparable, is_finite, varies
 from hazemill.operators.ordering import last_per_key, with_rank
-from hazemill.operators.quantiles import estimated_quantiles, exact_quantiles, tally, tally_mean
+from hazemill.operators.quantiles import estimated_quantiles, exact_quantiles
 from hazemill.sources.scratch import materialize
 
 MODEL = "model_version"
 FORECAST_KEY = (MODEL, *STATION_HOUR_KEY)
 
 HISTOGRAM_BINS = 60
+DENSITY_STEP = 5.0
 TIMELINE_ROWS = 14 * 24
 TIMELINE_MIN_ROWS = 48
 EXAMPLE_AQI = 120
@@ -64,9 +65,9 @@ def regression_metrics(residuals: DataFrame) -> DataFrame:
 def residual_histogram(residuals: DataFrame) -> DataFrame:
     """Each model's errors in 60 bins of equal width, empty ones included; the last is closed."""
     error = F.col("reg_error")
-    counts = tally(residuals, [MODEL], "reg_error")
+    errors = materialize(residuals.select(MODEL, error))
     margin = F.when(varies(error), 0.0).otherwise(0.5)
-    ranges = counts.groupBy(MODEL).agg(
+    ranges = errors.groupBy(MODEL).agg(
         (F.min(error) - margin).alias("low"), (F.max(error) + margin).alias("high")
     )
     low, width = F.col("low"), F.col("high") - F.col("low")
@@ -76,9 +77,9 @@ def residual_histogram(residuals: DataFrame) -> DataFrame:
         return low + (number * width) / HISTOGRAM_BINS
 
     return (
-        counts.join(materialize(ranges), MODEL)
+        errors.join(materialize(ranges), MODEL)
         .groupBy(*ranges.columns, F.least(bin_of_error, F.lit(HISTOGRAM_BINS - 1)).alias("bin"))
-        .agg(F.sum("n_rows").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"))
         .groupBy(*ranges.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n_rows"))).alias("filled_bins"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(HISTOGRAM_BINS - 1))))
@@ -92,6 +93,22 @@ def residual_histogram(residuals: DataFrame) -> DataFrame:
     )
 
 
+def prediction_density(residuals: DataFrame) -> DataFrame:
+    """The scatter plot of predicted against actual index, as counts per square of 5 by 5 points.
+
+    `actual_low` and `predicted_low` are a square's lower edges. Squares without rows are absent.
+    """
+
+    def lower_edge(index: str) -> Column:
+        return F.floor(F.col(index) / DENSITY_STEP) * DENSITY_STEP
+
+    return residuals.groupBy(
+        MODEL,
+        lower_edge("next_day_aqi").alias("actual_low"),
+        lower_edge("reg_pred").alias("predicted_low"),
+    ).agg(F.count("*").alias("n_rows"), F.avg("reg_error").alias("mean_error"))
+
+
 def error_by_hour(residuals: DataFrame) -> DataFrame:
     """Mean absolute error by the scored row's hour of day, with the rush hours marked."""
     return residuals.groupBy(MODEL, "hour").agg(
@@ -101,39 +118,34 @@ def error_by_hour(residuals: DataFrame) -> DataFrame:
     )
 
 
-def error_by_season(residuals: DataFrame) -> DataFrame:
-    """Mean, exact median and sample spread of the absolute error by season, best first."""
-    key = [MODEL, "season"]
-    season = calendar.season_short_name(F.col("season_encoded")).alias("season")
-    errors = materialize(residuals.select(MODEL, season, "abs_error"))
+def _absolute_error_by(residuals: DataFrame, slice_name: str) -> DataFrame:
+    """Mean, exact median and sample spread of the absolute error, per model and slice."""
+    key = [MODEL, slice_name]
+    errors = materialize(residuals.select(*key, "abs_error"))
     summary = errors.groupBy(*key).agg(
         F.count("*").alias("n_rows"),
         F.avg("abs_error").alias("mean_abs_error"),
         F.stddev_samp("abs_error").alias("std_abs_error"),
     )
-    counts = tally(errors, key, "abs_error")
-    medians = exact_quantiles(counts, key, "abs_error", {"median_abs_error": 0.5})
-    four_seasons = Window.partitionBy(MODEL).orderBy(comparable(F.col("mean_abs_error")), "season")
+    medians = exact_quantiles(errors, key, "abs_error", {"median_abs_error": 0.5})
     return summary.join(medians, key).select(
-        *key,
-        "n_rows",
-        "mean_abs_error",
-        "median_abs_error",
-        "std_abs_error",
-        F.row_number().over(four_seasons).cast("long").alias("rank"),
+        *key, "n_rows", "mean_abs_error", "median_abs_error", "std_abs_error"
     )
 
 
+def error_by_season(residuals: DataFrame) -> DataFrame:
+    """Mean, median and spread of the absolute error by season, ranked from the most accurate."""
+    seasonal = residuals.withColumn("season", calendar.season_short_name(F.col("season_encoded")))
+    four_seasons = Window.partitionBy(MODEL).orderBy(comparable(F.col("mean_abs_error")), "season")
+    rank = F.row_number().over(four_seasons).cast("long")
+    return _absolute_error_by(seasonal, "season").withColumn("rank", rank)
+
+
 def error_by_location(residuals: DataFrame) -> DataFrame:
-    """Mean and exact median of the absolute error by location name, easiest first."""
-    key = [MODEL, "location"]
-    counts = tally(residuals, key, "abs_error")
-    summary = counts.groupBy(*key).agg(
-        F.sum("n_rows").alias("n_rows"), tally_mean("abs_error").alias("mean_abs_error")
-    )
-    medians = exact_quantiles(counts, key, "abs_error", {"median_abs_error": 0.5})
+    """Mean and median of the absolute error by location name, ranked from the easiest."""
+    errors = _absolute_error_by(residuals, "location").drop("std_abs_error")
     order = [comparable(F.col("mean_abs_error")), F.col("location")]
-    return with_rank(summary.join(medians, key), order, within=[MODEL])
+    return with_rank(errors, order, within=[MODEL])
 
 
 def estimated_error_bands(residuals: DataFrame) -> DataFrame:
@@ -166,7 +178,8 @@ def prediction_timeline(residuals: DataFrame) -> DataFrame:
 def forecast_skill(residuals: DataFrame) -> DataFrame:
     """Month by month, how much of the error of "tomorrow equals now" each model avoids."""
     mae, persistence_mae = scores.mae(), scores.mae(predicted="aqi")
-    return residuals.groupBy(MODEL, F.year("date").alias("year"), F.month("date").alias("month")).agg(
+    months = residuals.groupBy(MODEL, F.year("date").alias("year"), F.month("date").alias("month"))
+    return months.agg(
         F.count("*").alias("n_rows"),
         mae.alias("mae"),
         persistence_mae.alias("persistence_mae"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hazemill.functions import air_quality, calendar
 from hazemill.functions.numeric import comparable, pearson, pick
 from hazemill.operators.ordering import with_rank
-from hazemill.operators.quantiles import estimated_quantiles, exact_quantiles, tally, tally_mean
+from hazemill.operators.quantiles import estimated_quantiles, exact_quantiles
+from hazemill.sources.scratch import materialize
 
 TREND_DAYS = 30
 WHISKER_REACH = 1.5
@@ -95,13 +96,13 @@ def monthly_pattern(processed: DataFrame) -> DataFrame:
 
 def location_comparison(processed: DataFrame) -> DataFrame:
     """Mean, exact median and maximum PM2.5 per location, ranked from the cleanest."""
-    counts = tally(processed, ["location"], "pm25")
-    summary = counts.groupBy("location").agg(
-        F.sum("n_rows").alias("n_rows"),
-        tally_mean("pm25").alias("mean_pm25"),
+    values = materialize(processed.select("location", "pm25"))
+    summary = values.groupBy("location").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("pm25").alias("mean_pm25"),
         F.max("pm25").alias("max_pm25"),
     )
-    medians = exact_quantiles(counts, ["location"], "pm25", {"median_pm25": 0.5})
+    medians = exact_quantiles(values, ["location"], "pm25", {"median_pm25": 0.5})
     compared = summary.join(medians, "location").select(
         "location", "n_rows", "mean_pm25", "median_pm25", "max_pm25"
     )
@@ -119,18 +120,30 @@ def estimated_location_quantiles(processed: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(processed: DataFrame) -> DataFrame:
-    """The lower triangle of Pearson correlations, each over the rows that have both values."""
-    pairs = [(later, earlier) for earlier, later in combinations(CORRELATED_COLUMNS, 2)]
-    figures = {
-        (later, earlier): F.struct(
-            F.lit(later).alias("column_a"),
-            F.lit(earlier).alias("column_b"),
-            F.regr_count(later, earlier).alias("n_pairs"),
-            pearson(F.col(later), F.col(earlier)).alias("correlation"),
+    """The lower triangle of Pearson correlations, each over the rows that have both values.
+
+    Each row is unfolded into its pairs of values inside the task. One narrow aggregate per pair
+    stays in compiled code, where an aggregate with all pairs side by side would be too wide. An
+    extra row of nulls counts for nothing, but makes every pair appear even without input.
+    """
+    earlier, later = zip(*combinations(range(len(CORRELATED_COLUMNS)), 2))
+    index_a, index_b = pick(later, F.col("pair")), pick(earlier, F.col("pair"))
+    values = F.array(*(F.col(name).cast("double") for name in CORRELATED_COLUMNS))
+    nulls = processed.sparkSession.range(0, 1, numPartitions=1).select(F.lit(None))
+    return (
+        processed.select(values.alias("values"))
+        .union(nulls)
+        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(later) - 1))))
+        .select("pair", F.get("values", index_a).alias("a"), F.get("values", index_b).alias("b"))
+        .groupBy("pair")
+        .agg(
+            pick(CORRELATED_COLUMNS, index_a).alias("column_a"),
+            pick(CORRELATED_COLUMNS, index_b).alias("column_b"),
+            F.regr_count("a", "b").alias("n_pairs"),
+            pearson(F.col("a"), F.col("b")).alias("correlation"),
         )
-        for later, earlier in pairs
-    }
-    return processed.agg(F.array(*figures.values()).alias("pairs")).select(F.inline("pairs"))
+        .drop("pair")
+    )
 
 
 def daily_means(processed: DataFrame) -> DataFrame:
@@ -168,8 +181,9 @@ def exceedance_days(processed: DataFrame) -> DataFrame:
 def rush_boxplot(processed: DataFrame) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of PM2.5 in rush hours and normal hours."""
     key = ["is_rush_hour"]
-    counts = tally(processed, key, "pm25")
-    boxes = exact_quantiles(counts, key, "pm25", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = materialize(processed.groupBy(*key, "pm25").agg(F.count("*").alias("n_rows")))
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    boxes = exact_quantiles(counts, key, "pm25", quartiles, copies="n_rows")
     pm25, q1, q3 = F.col("pm25"), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
     inside = pm25.between(q1 - reach - FENCE_TOLERANCE, q3 + reach + FENCE_TOLERANCE)
@@ -189,7 +203,7 @@ def rush_boxplot(processed: DataFrame) -> DataFrame:
 
 
 def _extremes(processed: DataFrame, key: str) -> Column:
-    """The key with the highest mean as `worst` and with the lowest as `best`; ties go to the first."""
+    """The keys with the highest mean (`worst`) and the lowest (`best`); ties go to the first."""
     means = mean_by(processed, key).withColumn("mean", comparable(F.col("mean_pm25")))
     worst = F.min_by(key, F.struct(-F.col("mean"), key))
     best = F.min_by(key, F.struct("mean", key))

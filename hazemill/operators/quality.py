@@ -1,6 +1,6 @@
 """How much data survives each step of preprocessing, and what it looks like."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from hazemill.columns import CALENDAR_FEATURES, FEATURES, LAGS, ROLLING_MEANS, T
 from hazemill.functions.numeric import all_of
 from hazemill.operators.cleaning import reading_tests
 from hazemill.operators.features import hourly_features, is_complete, is_processed
-from hazemill.operators.weather import is_clean_weather
+from hazemill.operators.weather import is_clean_weather, with_time_columns
 
 ENGINEERED_COLUMNS = (
     "hour",
@@ -50,18 +50,12 @@ def feature_stages() -> dict[str, Column]:
     }
 
 
-def _row_per_name(rows: DataFrame, label: str, figures: Mapping[str, Sequence[Column]]) -> DataFrame:
+def _row_per_name(rows: DataFrame, label: str, figures: Mapping[str, list[Column]]) -> DataFrame:
     """Compute all aggregates in one pass, and lay them out as one row per name."""
     structs = [F.struct(F.lit(name).alias(label), *columns) for name, columns in figures.items()]
     return rows.agg(F.array(*structs).alias("figures")).select(F.inline("figures"))
 
 
-def _row_per_column(
-    rows: DataFrame, label: str, names: Sequence[str], figures: Callable[[str], Sequence[Column]]
-) -> DataFrame:
-    return _row_per_name(rows, label, {name: figures(name) for name in names})
-
-
 def stage_counts(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per stage from raw input to the training set, with the rows that reach it."""
 
@@ -71,7 +65,7 @@ def stage_counts(readings: DataFrame, weather: DataFrame) -> DataFrame:
 
     parts = (
         counted(readings, reading_stages()),
-        counted(weather, weather_stages()),
+        counted(with_time_columns(weather), weather_stages()),
         counted(hourly_features(readings, weather), feature_stages()),
     )
     return reduce(DataFrame.unionByName, parts)
@@ -83,7 +77,7 @@ def feature_completeness(features: DataFrame) -> DataFrame:
     def figures(name: str) -> list[Column]:
         return [F.count(name).alias("n_present"), (F.count("*") - F.count(name)).alias("n_null")]
 
-    return _row_per_column(features, "feature", ENGINEERED_COLUMNS, figures)
+    return _row_per_name(features, "feature", {name: figures(name) for name in ENGINEERED_COLUMNS})
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -99,4 +93,4 @@ def profile(rows: DataFrame) -> DataFrame:
         ]
 
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    return _row_per_column(rows, "column_name", numeric, figures)
+    return _row_per_name(rows, "column_name", {name: figures(name) for name in numeric})

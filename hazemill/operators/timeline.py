@@ -41,7 +41,8 @@ def features_by_time(station_hours: DataFrame) -> DataFrame:
         return until_now - F.coalesce(before, F.lit(0))
 
     def rolling_mean(span: int) -> Column:
-        return total_of_last(span, F.col("nanos")) / (total_of_last(span, F.lit(1)) * NANOS_PER_UNIT)
+        n_hours = total_of_last(span, F.lit(1))
+        return total_of_last(span, F.col("nanos")) / (n_hours * NANOS_PER_UNIT)
 
     reached_blocks = F.sequence(_block(clock - FORECAST_HORIZON), _block(clock + HOURS_BEHIND))
     return (
@@ -93,6 +94,7 @@ def station_coverage(series: DataFrame) -> DataFrame:
     """Per station of `series_of_readings`: its gaps, and how many row-based targets they shift."""
     clock = F.col("clock")
     gap = F.greatest(clock - F.col("previous_clock") - 1, F.lit(0)).cast("long")
+    is_shifted = F.col("target_clock") != clock + FORECAST_HORIZON
     return (
         _with_clock(series)
         .groupBy("location_id")
@@ -104,7 +106,7 @@ def station_coverage(series: DataFrame) -> DataFrame:
             F.count_if(gap > 0).alias("n_gaps"),
             F.max(gap).alias("longest_gap"),
             F.count("target_clock").alias("n_targets"),
-            F.count_if(F.col("target_clock") != clock + FORECAST_HORIZON).alias("n_targets_shifted"),
+            F.count_if(is_shifted).alias("n_targets_shifted"),
         )
     )
 

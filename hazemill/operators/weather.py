@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemill.columns import WEATHER_KEY, WEATHER_MEASURES
+from hazemill.errors import require_columns
 from hazemill.functions import calendar, timestamps
 from hazemill.functions.numeric import holds, is_finite
-from hazemill.operators.quantiles import sorted_quantiles
 from hazemill.settings import Study
 
 # Possible values, limits included: °C and percent.
@@ -37,32 +37,34 @@ def _is_real_hour() -> Column:
     return real_date & F.col("hour").between(0, 23)
 
 
-def _with_real_hour(weather: DataFrame) -> DataFrame:
-    return weather.where(_is_real_hour()).withColumn("date", F.col("date").try_cast("date"))
+def with_time_columns(weather: DataFrame) -> DataFrame:
+    """Derive what a feed lacks: `date` and `hour` from its `datetime`, `season` from the month."""
+    if not set(WEATHER_KEY) <= set(weather.columns):
+        require_columns(weather, ["datetime"], "a weather feed without date and hour")
+        text = F.when(timestamps.is_valid_timestamp(F.col("datetime")), F.col("datetime"))
+        weather = weather.withColumns(
+            {"date": timestamps.written_date(text), "hour": timestamps.written_hour(text)}
+        )
+    if "season" not in weather.columns:
+        code = calendar.season_of_month(F.month(F.col("date").try_cast("date")))
+        weather = weather.withColumn("season", calendar.season_name(code))
+    return weather
+
+
+def _at_real_hours(weather: DataFrame) -> DataFrame:
+    real = with_time_columns(weather).where(_is_real_hour())
+    return real.withColumn("date", F.col("date").try_cast("date"))
 
 
 def is_clean_weather() -> Column:
-    """Whether `clean_weather` keeps a row of a feed that has `date` and `hour`."""
+    """Whether `clean_weather` keeps a row of `with_time_columns`."""
     return _is_real_hour() & _is_possible()
 
 
 def clean_weather(weather: DataFrame) -> DataFrame:
-    """The weather hours whose three measures are all present and possible.
-
-    A feed without `date` and `hour` gets them from its `datetime`, and a feed without `season`
-    gets it from the month.
-    """
-    if set(WEATHER_KEY) <= set(weather.columns):
-        timed = _with_real_hour(weather)
-    else:
-        text = F.col("datetime")
-        timed = weather.where(timestamps.is_valid_timestamp(text)).withColumns(
-            {"date": timestamps.written_date(text), "hour": timestamps.written_hour(text)}
-        )
-    if "season" not in weather.columns:
-        season = calendar.season_name(calendar.season_of_month(F.month("date")))
-        timed = timed.withColumn("season", season)
-    return timed.where(_is_possible()).select(*WEATHER_KEY, *WEATHER_MEASURES, "season")
+    """The weather hours whose three measures are all present and possible."""
+    possible = _at_real_hours(weather).where(_is_possible())
+    return possible.select(*WEATHER_KEY, *WEATHER_MEASURES, "season")
 
 
 def weather_from_datetime(weather: DataFrame) -> DataFrame:
@@ -93,27 +95,22 @@ def rows_per_hour(hourly: DataFrame) -> DataFrame:
 def exact_medians(hourly: DataFrame, clean: DataFrame) -> DataFrame:
     """One row: the median of each measure over the hourly rows that find weather.
 
-    Each weather hour is weighted by its number of rows, so only weather hours are sorted.
+    Each weather hour is weighted by its number of rows, so the medians are taken over one value
+    per clock hour, however many stations there are.
     """
-    weighted = clean.join(rows_per_hour(hourly), list(WEATHER_KEY))
-    values = weighted.unpivot("n_rows", list(WEATHER_MEASURES), "measure", "value")
-    medians = sorted_quantiles(values, ["measure"], "value", {"median": 0.5})
-    return medians.agg(
-        *(
-            F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name)
-            for name in WEATHER_MEASURES
-        )
+    return join_weather(rows_per_hour(hourly), clean).agg(
+        *(F.percentile(name, 0.5, F.col("n_rows")).alias(name) for name in WEATHER_MEASURES)
     )
 
 
 def estimated_medians(hourly: DataFrame, clean: DataFrame) -> DataFrame:
-    """Like `exact_medians`, from mergeable sketches of fixed accuracy and without any sort."""
+    """Like `exact_medians`, from mergeable sketches, which need no shuffle by hour."""
 
     def estimate(name: str) -> Column:
         value = F.when(F.col("pm25").isNotNull(), F.col(name))
         return F.percentile_approx(value, 0.5, MEDIAN_SKETCH_ACCURACY).alias(name)
 
-    return hourly.join(clean, list(WEATHER_KEY)).agg(*map(estimate, WEATHER_MEASURES))
+    return join_weather(hourly, clean).agg(*map(estimate, WEATHER_MEASURES))
 
 
 def fill_weather(hourly: DataFrame, clean: DataFrame, medians: DataFrame) -> DataFrame:
@@ -158,7 +155,7 @@ def hour_spine(weather: DataFrame, study: Study) -> DataFrame:
         timestamps.clock_date(clock).alias("date"),
         timestamps.clock_hour_of_day(clock).alias("hour"),
     )
-    delivered = _with_real_hour(weather).select(
+    delivered = _at_real_hours(weather).select(
         *WEATHER_KEY, F.when(holds(_is_possible()), "ok").otherwise("rejected").alias("status")
     )
     return spine.join(delivered, list(WEATHER_KEY), "left").select(

@@ -56,7 +56,8 @@ class CurrentReadings:
     """
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
-        self._table = VersionedTable(spark, folder, SCHEMA, time_partition(F.col("datetime"), grain))
+        by_time = time_partition(F.col("datetime"), grain)
+        self._table = VersionedTable(spark, folder, SCHEMA, by_time)
 
     def load(self, archive: DataFrame) -> None:
         """Fill the table from archived readings, dated by their arrival. Only done once."""

@@ -10,7 +10,7 @@ from hazemill.functions.numeric import all_of
 from hazemill.operators import quality
 from hazemill.operators.cleaning import reading_tests
 from hazemill.operators.features import hourly_features, is_processed
-from hazemill.operators.weather import is_clean_weather
+from hazemill.operators.weather import is_clean_weather, with_time_columns
 from hazemill.plans.workspace import Output, Stage, Workspace
 from hazemill.session import side_by_side
 
@@ -44,7 +44,8 @@ def _preprocess(readings: DataFrame, weather: DataFrame, output: Output) -> None
         )
         seen = Observation()
         rows = hourly_features(readings, weather).observe(seen, *_named(figures))
-        output.write_split(rows.select(*PROCESSED_COLUMNS), table, ["processed", "pending", "warm_up"])
+        names = ["processed", "pending", "warm_up"]
+        output.write_split(rows.select(*PROCESSED_COLUMNS), table, names)
         output.report["hourly"] = seen.get
 
     def report_readings() -> None:
@@ -53,7 +54,7 @@ def _preprocess(readings: DataFrame, weather: DataFrame, output: Output) -> None
 
     def report_weather() -> None:
         figures = quality.weather_stages() | _ranges(WEATHER_MEASURES, is_clean_weather())
-        output.report["weather"] = weather.agg(*_named(figures)).first().asDict()
+        output.report["weather"] = with_time_columns(weather).agg(*_named(figures)).first().asDict()
 
     side_by_side(output.spark, [write_tables, report_readings, report_weather])
 

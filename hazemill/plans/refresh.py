@@ -50,6 +50,11 @@ class RefreshableProcessedTable:
         partition = F.concat(_period(), F.when(F.col("weather_missing"), FILLED).otherwise(""))
         self._rows = VersionedTable(spark, files.join(folder, "processed"), PROCESSED, partition)
 
+    @property
+    def version(self) -> int:
+        """The number of updates published so far."""
+        return self._rows.version
+
     def read(self) -> DataFrame:
         """The processed rows; `is_new` marks those that the first delivery did not yield."""
         return self._rows.read().select(*PROCESSED_COLUMNS, (F.col("added_in") > 1).alias("is_new"))
@@ -83,7 +88,7 @@ class RefreshableProcessedTable:
         )
         notes = {"medians": medians.first().asDict(), "weather": weather_digests}
         stale = self._stale_partitions(recomputed, notes)
-        rows = _upserted(self._rows.read(stale), recomputed, self._rows.version + 1)
+        rows = _upserted(self._rows.read(stale), recomputed, self.version + 1)
         complete = features.with_weather_features(fill_weather(rows, clean, medians))
         self._rows.replace(stale, complete, delivery, notes)
 

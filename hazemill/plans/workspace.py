@@ -136,9 +136,8 @@ class Workspace:
         output = Output(self.spark, folder.path, basis)
         logger.info("%s: writing to %s", stage.name, folder.path)
         stage.work(self, output)
-        log.publish(
-            {"folder": folder.name, "basis": basis, "tables": output.tables, "report": output.report}
-        )
+        contents = {"tables": output.tables, "report": output.report}
+        log.publish({"folder": folder.name, "basis": basis, **contents})
         logger.info("%s: finished %s", stage.name, json.dumps(output.report))
         return output
 
@@ -153,8 +152,9 @@ class Workspace:
 
     def _basis(self, stage: Stage) -> str:
         """A digest of all that the stage depends on. Any missing input stops the stage here."""
+        input_dir = self.settings.input_dir
         facts = [
-            *(table_fingerprint(self.spark, self.settings.input_dir, name) for name in stage.tables),
+            *(table_fingerprint(self.spark, input_dir, name) for name in stage.tables),
             *(self.output_of(name).basis for name in stage.after),
             *(repr(getattr(self.settings, name)) for name in stage.settings),
         ]

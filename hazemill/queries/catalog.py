@@ -17,14 +17,14 @@ from hazemill.queries import (
     timelines,
 )
 
-MODULES = (ingest, preparation, timelines, exploration, evaluation, mapping, learning, jobs, streams)
+AREAS = (ingest, preparation, timelines, exploration, evaluation, mapping, learning, jobs, streams)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in MODULES
+        for module in AREAS
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -26,6 +26,11 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_errors.residual_histogram(forecast_residuals(spark, data_dir))
 
 
+def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's scatter of predicted against actual index, condensed into squares."""
+    return forecast_errors.prediction_density(forecast_residuals(spark, data_dir))
+
+
 def error_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons in which each model is most and least accurate."""
     return forecast_errors.error_by_season(forecast_residuals(spark, data_dir))

@@ -21,6 +21,11 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.map_markers(location_report(spark, data_dir))
 
 
+def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's legend, with the number of locations at each risk level."""
+    return locations.map_legend(location_report(spark, data_dir))
+
+
 def monthly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve monthly PM2.5 means for every location."""
     return locations.monthly_grid(_inputs.processed_without_weather(spark, data_dir))

@@ -28,7 +28,8 @@ def names() -> list[str]:
 
 def _in_order_of_use(name: str) -> list[str]:
     used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
-    return list(dict.fromkeys([step for other in used for step in _in_order_of_use(other)] + [name]))
+    steps = [step for other in used for step in _in_order_of_use(other)]
+    return list(dict.fromkeys([*steps, name]))
 
 
 def statement(name: str) -> str:

@@ -22,7 +22,9 @@ SESSION_DEFAULTS = {
 
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults. Without `master`, spark-submit decides."""
+    """Return the active session, or start one. Without `master`, spark-submit decides."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("hazemill")
     builder = builder.config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,8 +2,9 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField
 
 from hazemill.columns import READING_COLUMNS
 from hazemill.functions.numeric import nan_to_null
@@ -21,6 +22,16 @@ _FILE_FORMAT = {**_DIALECT, "header": "true", "lineSep": "\n", "encoding": "UTF-
 ROWS_PER_FILE = 1_000_000
 
 
+def with_flat_columns(rows: DataFrame) -> DataFrame:
+    """Turn arrays and maps, which CSV cannot hold, into JSON text."""
+
+    def flat(field: StructField) -> Column:
+        is_nested = isinstance(field.dataType, ArrayType | MapType)
+        return F.to_json(field.name).alias(field.name) if is_nested else F.col(field.name)
+
+    return rows.select(*map(flat, rows.schema))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write new CSV files with a header. Null is an empty field and the empty text is `""`."""
     rows.write.options(**_FILE_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
@@ -36,6 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
 
 
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files from elsewhere as text columns, named by their header."""
+    return spark.read.options(**_DIALECT).csv(path, header=True, enforceSchema=False)
+
+
 def _maybe_quoted(pattern: str) -> str:
     return f'(?:{pattern}|"{pattern}")'
 

@@ -29,6 +29,13 @@ TABLES = {
     ),
 }
 
+# Columns that a table may lack, because they can be derived or most jobs do without them.
+OPTIONAL_COLUMNS = {
+    "readings_raw": ("landed_at",),
+    "weather_raw": ("datetime", "date", "hour", "month", "season"),
+    "scenarios": ("requested_at", "note"),
+}
+
 # Only the fields in use are declared; the parser skips all others.
 LOCATION_BODY = """
     results array<struct<

@@ -1,46 +1,74 @@
-"""The input tables. Each is `NAME.parquet` in an input folder, as one file or a folder of files."""
+"""The input tables.
 
-from collections.abc import Iterable
+Each is `NAME.parquet` in an input folder, as one file or as a folder of files. Batch jobs also
+take `NAME.csv` with a header.
+"""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemill.errors import MissingInputError, require_columns
-from hazemill.sources import files, schemas
+from hazemill.sources import csv, files, schemas
 
 
-def table_path(spark: SparkSession, folder: str, name: str) -> str:
+def table_path(
+    spark: SparkSession, folder: str, name: str, formats: tuple[str, ...] = ("parquet", "csv")
+) -> str:
     """The path of an input table; raises `MissingInputError` if nothing is there."""
-    path = files.join(folder, f"{name}.parquet")
-    if not files.Files(spark, folder).exists(path):
-        raise MissingInputError(f"The input table '{name}' is missing: nothing at {path}")
-    return path
+    storage = files.Files(spark, folder)
+    paths = [files.join(folder, f"{name}.{suffix}") for suffix in formats]
+    found = next(filter(storage.exists, paths), None)
+    if found is None:
+        raise MissingInputError(f"The input table '{name}' is missing: nothing at {paths[0]}")
+    return found
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, folder, name))
+    """Read an input table with its declared schema. In CSV, an unreadable value becomes null."""
+    path = table_path(spark, folder, name)
+    if path.endswith(".csv"):
+        texts = csv.read_csv_texts(spark, path)
+        fields = _stored_schema(texts, name)
+        return texts.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    return spark.read.schema(_parquet_schema(spark, path, name)).parquet(path)
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream of the files that land in it."""
-    table_path(spark, folder, name)
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    """Read an input table as a stream of the Parquet files that land in it."""
+    path = table_path(spark, folder, name, formats=("parquet",))
+    reader = spark.readStream.schema(_parquet_schema(spark, path, name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if its name is given as a pattern.
     return reader.parquet(files.join(folder, f"{{{name}.parquet}}"))
 
 
-def require_stored_columns(
-    spark: SparkSession, folder: str, name: str, columns: Iterable[str]
-) -> None:
-    """Check the columns in the files, because a declared schema reads absent ones as null."""
-    stored = spark.read.parquet(table_path(spark, folder, name))
-    require_columns(stored, columns, f"the table '{name}'")
+def _parquet_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """The schema to read with. A folder in which no file has landed yet is an empty table."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType.fromDDL(schemas.TABLES[name])
+    return _stored_schema(stored, name)
+
+
+def _stored_schema(stored: DataFrame, name: str) -> StructType:
+    """The declared fields that the files have; raises `MissingColumnsError` for needed ones.
+
+    Spark would read an absent column as all null, and cleaning would then drop every row.
+    """
+    declared = StructType.fromDDL(schemas.TABLES[name])
+    optional = schemas.OPTIONAL_COLUMNS.get(name, ())
+    needed = [column for column in declared.names if column not in optional]
+    require_columns(stored, needed, f"the table '{name}'")
+    present = set(stored.columns)
+    return StructType([field for field in declared if field.name in present])
 
 
 def content_fingerprint(rows: DataFrame) -> str:

@@ -2,9 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazemill.plans.workspace import Workspace
 from hazemill.queries import sql
-from hazemill.settings import ForestSettings
+from hazemill.settings import ForestSettings, Settings
+from hazemill.sources.commits import CommitLog
 from hazemill.sources.schemas import TABLES
 
 START = datetime(2024, 1, 1)
-SMALL_FOREST = ForestSettings(trees=6, max_depth=6)
+SMALL_FOREST = ForestSettings(trees=7, max_depth=6)
 
 
 def data_dir(scale: str) -> str:
@@ -26,6 +30,29 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def workspace_for(spark: SparkSession, input_dir: str | Path, output_dir: Path) -> Workspace:
+    """A workspace whose forests are small."""
+    return Workspace(spark, Settings(str(input_dir), str(output_dir), forest=SMALL_FOREST))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(name: str, version: int | None = None) -> Iterator[None]:
+    """Stop a job when it has written the data of a stage or table, but not yet published it."""
+    publish = CommitLog.publish
+
+    def interrupted(log: CommitLog, entry: dict) -> None:
+        if log.root.endswith(f"/{name}") and version in (None, log.version + 1):
+            raise Stopped(name)
+        publish(log, entry)
+
+    with mock.patch.object(CommitLog, "publish", interrupted):
+        yield
+
+
 def reading(hours: float = 0, pm25: float | None = 20.0, station: int = 1, **changes) -> dict:
     """A valid raw reading, `hours` after the start of 2024."""
     clock = START + timedelta(hours=hours)
@@ -58,7 +85,9 @@ def land(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else _arrow(rows, TABLES[table])
-    pq.write_table(content, target / f"delivery-{len(list(target.iterdir())):03d}.parquet")
+    name = f"delivery-{len(list(target.iterdir())):03d}.parquet"
+    pq.write_table(content, folder / name)
+    (folder / name).rename(target / name)
 
 
 def shared_table(name: str, scale: str = "sf0.001") -> pa.Table:
