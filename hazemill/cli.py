@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
 from datetime import date
 from functools import partial
@@ -20,7 +20,7 @@ from hazemill.plans.train import TRAIN
 from hazemill.plans.workspace import Output, Stage, Workspace
 from hazemill.queries.catalog import named_queries
 from hazemill.session import start_session
-from hazemill.settings import ForestSettings, Settings, Study
+from hazemill.settings import Corrections, ForestSettings, Settings, Study
 from hazemill.sources import csv
 from hazemill.sources.versioned import PARTITION_FORMATS
 from hazemill.streaming.collect import CollectStream
@@ -58,6 +58,8 @@ STREAMS = {
         ScenarioStream,
     )
 }
+SETTING_GROUPS = {"study": Study, "corrections": Corrections, "forest": ForestSettings}
+PREVIEW_ROWS = 3
 
 Command = Callable[[Workspace, argparse.Namespace], dict]
 
@@ -77,7 +79,10 @@ def _run_stage(workspace: Workspace, options: argparse.Namespace) -> dict:
 
 def _show(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Show where a stage's current tables are, and its report."""
-    return _summary(workspace.output_of(options.name))
+    output = workspace.output_of(options.name)
+    if options.preview:
+        return {"rows": [row.asDict() for row in output.read(options.preview).take(PREVIEW_ROWS)]}
+    return _summary(output)
 
 
 def _forecast(workspace: Workspace, options: argparse.Namespace) -> dict:
@@ -117,33 +122,40 @@ def _query(workspace: Workspace, options: argparse.Namespace) -> dict:
     return _summary(workspace.run(Stage(f"queries/{options.name}", store)))
 
 
-def _add_settings(parser: argparse.ArgumentParser, settings_type: type) -> None:
-    group = parser.add_argument_group(settings_type.__name__, inspect.getdoc(settings_type))
-    for setting in fields(settings_type):
-        group.add_argument(
-            f"--{setting.name.replace('_', '-')}",
-            type=date.fromisoformat if setting.type is date else setting.type,
-            default=setting.default,
-            help="default: %(default)s",
-        )
+def _add_settings(parser: argparse.ArgumentParser, group: str) -> None:
+    options = parser.add_argument_group(group, inspect.getdoc(SETTING_GROUPS[group]))
+    for setting in fields(SETTING_GROUPS[group]):
+        flag = f"--{setting.name.replace('_', '-')}"
+        if setting.type is bool:
+            options.add_argument(flag, action="store_true")
+        else:
+            parse = date.fromisoformat if setting.type is date else setting.type
+            options.add_argument(flag, type=parse, default=setting.default, help="(%(default)s)")
+
 
+def _given_settings(options: argparse.Namespace) -> Settings:
+    def given(kind: type):
+        names = [setting.name for setting in fields(kind) if setting.name in options]
+        return kind(**{name: getattr(options, name) for name in names})
 
-def _given_settings(options: argparse.Namespace, settings_type: type):
-    names = {setting.name for setting in fields(settings_type)}
-    return settings_type(**{name: value for name, value in vars(options).items() if name in names})
+    groups = {group: given(kind) for group, kind in SETTING_GROUPS.items()}
+    return Settings(options.input, options.output, **groups)
 
 
 def _add_command(
-    commands, name: str, command: Command, described_by: Callable | None = None, settings=()
+    commands,
+    name: str,
+    command: Command,
+    described_by: Callable | None = None,
+    settings: Iterable[str] = (),
 ) -> argparse.ArgumentParser:
     description = inspect.getdoc(described_by or command)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(command=command)
-    parser.add_argument("--input", default="data", help="folder of input tables (default: data)")
-    parser.add_argument("--output", default="outputs", help="project folder (default: outputs)")
-    for group in fields(Settings):
-        if group.name in settings:
-            _add_settings(parser, group.type)
+    parser.add_argument("--input", default="data", help="folder of input tables (%(default)s)")
+    parser.add_argument("--output", default="outputs", help="project folder (%(default)s)")
+    for group in settings:
+        _add_settings(parser, group)
     return parser
 
 
@@ -152,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazemill", description="Air-quality analytics on Spark.")
     add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
 
-    add("run", _run_all, settings=("study", "forest"))
+    add("run", _run_all, settings=SETTING_GROUPS)
     for stage in STAGES:
         stage_parser = add(stage.name, _run_stage, stage.work, stage.settings)
         if stage is PREPROCESS:
@@ -178,7 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
 
-    add("show", _show).add_argument("name", choices=[stage.name for stage in STAGES])
+    show = add("show", _show)
+    show.add_argument("name", choices=[stage.name for stage in STAGES])
+    show.add_argument("--preview", metavar="TABLE", help="show a few rows of one table instead")
     return parser
 
 
@@ -187,17 +201,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = build_parser()
     options = parser.parse_args(arguments)
     try:
-        study, forest = (_given_settings(options, kind) for kind in (Study, ForestSettings))
+        settings = _given_settings(options)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hazemill").setLevel(logging.INFO)
 
-    workspace = Workspace(start_session(), Settings(options.input, options.output, study, forest))
     try:
-        summary = options.command(workspace, options)
+        summary = options.command(Workspace(start_session(), settings), options)
     except (MissingInputError, MissingColumnsError) as error:
         print(f"hazemill: {error}", file=sys.stderr)
         return 1
-    print(json.dumps(summary, indent=2, ensure_ascii=False))
+    print(json.dumps(summary, indent=2, ensure_ascii=False, default=str))
     return 0

@@ -33,6 +33,7 @@ BANDS = (
 )
 RISK_LEVELS = range(len(BANDS))
 SENSITIVE_LEVEL = 2
+UNHEALTHY_PM25 = BANDS[SENSITIVE_LEVEL].pm25_low
 MAX_AQI = 500
 GUIDELINE_PM25 = 35.4
 

@@ -47,8 +47,12 @@ def stable_mean(total: Column, count: Column) -> Column:
 
 
 def comparable(value: Column) -> Column:
-    """The value rounded to six decimals, for ranks and thresholds that ignore rounding noise."""
-    return F.round(value, 6)
+    """The value rounded to six decimals, for ranks and thresholds that ignore rounding noise.
+
+    Means such as 55.5859375 lie exactly on a tie, where the noise alone would decide. Rounding to
+    ten decimals first removes it.
+    """
+    return F.round(F.round(value, 10), 6)
 
 
 def one_decimal(value: Column) -> Column:

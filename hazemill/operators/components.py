@@ -14,13 +14,25 @@ from hazemill.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every `node` of the undirected edges `a`-`b` one node of its `component` as a label."""
+    """Give every `node` of the undirected edges `a`-`b` one node of its `component` as a label.
+
+    `edges` is read several times and should be a stored table.
+    """
     steps: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b"))
-    while not steps or not edges.isEmpty():
+    while not edges.isEmpty():
         steps.append(materialize(_merge_targets(edges, seed=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
-    return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(steps))
+    if not steps:
+        return _merge_targets(edges, seed=0).limit(0)
+    return reduce(lambda later, earlier: relabel(earlier, later, "component"), reversed(steps))
+
+
+def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their component. A node that has none is its own."""
+    for column in columns:
+        joined = rows.join(components.toDF(column, "label"), column, "left")
+        rows = joined.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
+    return rows
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -33,12 +45,6 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lowest")["id"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    renamed = targets.toDF(column, "target")
-    relabelled = rows.join(renamed, column, "left").withColumn(column, F.coalesce("target", column))
-    return relabelled.select(*rows.columns)
-
-
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    merged = _relabel(_relabel(edges, "a", targets), "b", targets).where(F.col("a") != F.col("b"))
+    merged = relabel(edges, targets, "a", "b").where(F.col("a") != F.col("b"))
     return merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

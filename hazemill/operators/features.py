@@ -5,12 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.columns import FEATURES, KEY_AND_FEATURES, PROCESSED_COLUMNS, TARGETS
+from hazemill.columns import FEATURES, KEY_AND_FEATURES, PROCESSED_COLUMNS, READING_COLUMNS, TARGETS
 from hazemill.errors import require_columns
 from hazemill.functions import calendar
 from hazemill.functions.numeric import all_of, is_finite
+from hazemill.operators.hourly import with_published_risk, with_risk
 from hazemill.operators.series import series_of_readings
 from hazemill.operators.weather import clean_weather, merge_weather, with_season_code
+from hazemill.settings import Corrections
+from hazemill.sources.scratch import materialize
 
 
 def with_calendar(hourly: DataFrame) -> DataFrame:
@@ -31,10 +34,18 @@ def with_weather_features(merged: DataFrame) -> DataFrame:
     return with_season_code(merged).withColumn("temp_humidity", mugginess)
 
 
-def hourly_features(readings: DataFrame, weather: DataFrame) -> DataFrame:
+def hourly_features(
+    readings: DataFrame, weather: DataFrame, corrections: Corrections = Corrections()
+) -> DataFrame:
     """Every hourly row with all features and targets, before incomplete rows are cut."""
-    merged = merge_weather(series_of_readings(readings), clean_weather(weather))
-    return with_weather_features(with_calendar(merged))
+    if corrections.drop_repeats:
+        readings = materialize(readings.select(*READING_COLUMNS).distinct())
+    rate = with_published_risk if corrections.published_index else with_risk
+    merged = merge_weather(series_of_readings(readings, rate=rate), clean_weather(weather))
+    rows = with_weather_features(with_calendar(merged))
+    if corrections.season_from_month:
+        rows = rows.withColumn("season_encoded", calendar.season_of_month(F.col("month")))
+    return rows
 
 
 def is_processed() -> Column:
@@ -47,14 +58,12 @@ def is_complete(columns: Iterable[str] = FEATURES) -> Column:
     return all_of(is_finite(F.col(name)) for name in columns)
 
 
-def cut_to_processed(features: DataFrame) -> DataFrame:
-    """The rows and columns of `hourly_features` that make up the processed table."""
-    return features.where(is_processed()).select(*PROCESSED_COLUMNS)
-
-
-def preprocess(readings: DataFrame, weather: DataFrame) -> DataFrame:
+def preprocess(
+    readings: DataFrame, weather: DataFrame, corrections: Corrections = Corrections()
+) -> DataFrame:
     """The processed table. Each station loses its first 24 and its last 24 hourly rows."""
-    return cut_to_processed(hourly_features(readings, weather))
+    rows = hourly_features(readings, weather, corrections)
+    return rows.where(is_processed()).select(*PROCESSED_COLUMNS)
 
 
 def preprocess_without_weather(readings: DataFrame) -> DataFrame:

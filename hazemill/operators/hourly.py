@@ -45,23 +45,19 @@ def station_hours(clean: DataFrame) -> DataFrame:
     return means.select(*STATION_HOUR_KEY, "pm25", "n_readings")
 
 
-def with_risk(hourly: DataFrame) -> DataFrame:
-    """Add `aqi`, `risk_level` and `risk_label` for each row's `pm25`."""
+def with_risk(hourly: DataFrame, concentration: str = "pm25") -> DataFrame:
+    """Add `aqi`, `risk_level` and `risk_label` for each row's concentration."""
     return (
-        hourly.withColumn("aqi", air_quality.aqi(F.col("pm25")))
+        hourly.withColumn("aqi", air_quality.aqi(F.col(concentration)))
         .withColumn("risk_level", air_quality.risk_level(F.col("aqi")))
         .withColumn("risk_label", air_quality.risk_label(F.col("risk_level")))
     )
 
 
 def with_published_risk(hourly: DataFrame) -> DataFrame:
-    """Add `pm25_cut`, and `aqi` and `risk_level` by the published rule of cutting to one decimal.
+    """Like `with_risk`, but by the published rule of rating `pm25_cut`, cut to one decimal.
 
     `in_gap` marks the rows that `with_risk` calls hazardous only because they lie between bands.
     """
-    return (
-        hourly.withColumn("pm25_cut", air_quality.cut_to_tenths(F.col("pm25")))
-        .withColumn("aqi", air_quality.aqi(F.col("pm25_cut")))
-        .withColumn("risk_level", air_quality.risk_level(F.col("aqi")))
-        .withColumn("in_gap", air_quality.between_bands(F.col("pm25")))
-    )
+    cut = hourly.withColumn("pm25_cut", air_quality.cut_to_tenths(F.col("pm25")))
+    return with_risk(cut, "pm25_cut").withColumn("in_gap", air_quality.between_bands(F.col("pm25")))

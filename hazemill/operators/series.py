@@ -26,19 +26,23 @@ SLICE_ROWS = 100_000
 MAX_LISTED_STATIONS = 1_000
 
 
-def series_of_readings(readings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Clean and average raw readings, and give every hourly row its risk, history and target.
+def series_of_readings(
+    readings: DataFrame,
+    slice_rows: int = SLICE_ROWS,
+    rate: Callable[[DataFrame], DataFrame] = with_risk,
+) -> DataFrame:
+    """Clean, average and `rate` raw readings, and give every hourly row its history and target.
 
     `previous_clock` is the `clock_hour` of the row before, and `target_clock` that of the row
     which `next_day_aqi` was taken from.
     """
-    busy = _busy_stations(readings, slice_rows)
-    return _series(clean_readings(readings), hourly_mean, busy, slice_rows)
+    clean, busy = clean_readings(readings), _busy_stations(readings, slice_rows)
+    return _series(clean, lambda rows: rate(hourly_mean(rows)), busy, slice_rows)
 
 
 def series_of_hours(hourly: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Like `series_of_readings`, for rows that are already hourly means."""
-    return _series(hourly, lambda rows: rows, _busy_stations(hourly, slice_rows), slice_rows)
+    return _series(hourly, with_risk, _busy_stations(hourly, slice_rows), slice_rows)
 
 
 def _busy_stations(rows: DataFrame, slice_rows: int) -> Column | None:
@@ -55,15 +59,15 @@ def _busy_stations(rows: DataFrame, slice_rows: int) -> Column | None:
 
 def _series(
     rows: DataFrame,
-    to_hourly: Callable[[DataFrame], DataFrame],
+    to_rated_hours: Callable[[DataFrame], DataFrame],
     busy: Column | None,
     slice_rows: int,
 ) -> DataFrame:
     ordinary = rows if busy is None else rows.where(~holds(busy))
-    whole = _with_history(to_hourly(ordinary.repartition("location_id")), "location_id")
+    whole = _with_history(to_rated_hours(ordinary.repartition("location_id")), "location_id")
     if busy is None:
         return whole
-    slices = _padded_slices(to_hourly(rows.where(busy)), slice_rows)
+    slices = _padded_slices(to_rated_hours(rows.where(busy)), slice_rows)
     sliced = _with_history(slices, "location_id", "slice").where(~F.col("is_padding"))
     return whole.unionByName(sliced.select(*whole.columns))
 
@@ -100,7 +104,7 @@ def _padded_slices(hourly: DataFrame, slice_rows: int) -> DataFrame:
 
 
 def _with_history(hourly: DataFrame, *partition: str) -> DataFrame:
-    """Add risk, lags, rolling means and the target within each window partition.
+    """Add lags, rolling means and the target within each window partition.
 
     A rolling mean is the difference of two running totals. That costs the same for any span,
     where a sliding frame adds up all its rows anew for every row.
@@ -113,18 +117,15 @@ def _with_history(hourly: DataFrame, *partition: str) -> DataFrame:
         total = F.col("nanos_so_far") - F.lag("nanos_so_far", span, 0).over(series)
         return total / (F.least("rows_so_far", F.lit(span)) * NANOS_PER_UNIT)
 
-    return (
-        with_risk(hourly)
-        .withColumns(
-            {
-                **{name: F.lag("pm25", rows).over(series) for name, rows in LAGS.items()},
-                "next_day_aqi": F.lead("aqi", FORECAST_HORIZON).over(series),
-                "previous_clock": F.lag(clock).over(series),
-                "target_clock": F.lead(clock, FORECAST_HORIZON).over(series),
-                "nanos_so_far": F.sum(to_nanos(F.col("pm25"))).over(so_far),
-                "rows_so_far": F.row_number().over(series),
-            }
-        )
-        .withColumns({name: rolling_mean(span) for name, span in ROLLING_MEANS.items()})
-        .drop("nanos_so_far", "rows_so_far")
-    )
+    neighbours = {
+        **{name: F.lag("pm25", rows).over(series) for name, rows in LAGS.items()},
+        "next_day_aqi": F.lead("aqi", FORECAST_HORIZON).over(series),
+        "previous_clock": F.lag(clock).over(series),
+        "target_clock": F.lead(clock, FORECAST_HORIZON).over(series),
+    }
+    running = {
+        "nanos_so_far": F.sum(to_nanos(F.col("pm25"))).over(so_far),
+        "rows_so_far": F.row_number().over(series),
+    }
+    means = {name: rolling_mean(span) for name, span in ROLLING_MEANS.items()}
+    return hourly.withColumns(neighbours | running).withColumns(means).drop(*running)

@@ -14,7 +14,6 @@ from hazemill.settings import Study
 
 BLOCK_HOURS = 4096
 HOURS_BEHIND = max(*LAGS.values(), *ROLLING_MEANS.values())
-UNHEALTHY_PM25 = air_quality.BANDS[air_quality.SENSITIVE_LEVEL].pm25_low
 
 
 def _with_clock(rows: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def unhealthy_episodes(station_hours: DataFrame) -> DataFrame:
     """
     place = F.row_number().over(Window.partitionBy("location_id", "block").orderBy("clock"))
     runs = (
-        _with_clock(station_hours.where(F.col("pm25") >= UNHEALTHY_PM25))
+        _with_clock(station_hours.where(F.col("pm25") >= air_quality.UNHEALTHY_PM25))
         .withColumn("block", _block(F.col("clock")))
         .withColumn("run", F.col("clock") - place)
         .groupBy("location_id", "block", "run")

@@ -2,13 +2,13 @@
 
 Markers are never compared pair by pair, because a city centre may hold a large share of them.
 Space is cut into cubes so small that all markers in one cube touch. What is left to decide is
-which nearby cubes are linked, and one summary per cube settles nearly all such cases:
+which nearby cubes are linked, and one summary per cube settles most such cases:
 
 * they are linked if their largest markers touch;
 * they are not if their bounding boxes are further apart than those markers reach.
 
-Where neither holds, both are cut into smaller boxes and the same two tests are repeated. Zones are
-the connected components of the linked cubes.
+Linked cubes are joined into components. The cases in doubt matter only where they would join two
+components. There, both cubes are cut into ever smaller boxes until the same two tests decide.
 """
 
 import math
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from hazemill.functions import geo
 from hazemill.functions.air_quality import SENSITIVE_LEVEL
-from hazemill.operators.components import connected_components
+from hazemill.operators.components import connected_components, relabel
 from hazemill.operators.locations import MARKER_RADIUS_M
 from hazemill.sources.scratch import materialize
 
 AXES = "xyz"
+SIDES = ("left", "right")
 CUBE_M = math.floor(2 * min(MARKER_RADIUS_M) / math.sqrt(3))
 CUBES_IN_REACH = math.ceil(2 * max(MARKER_RADIUS_M) / CUBE_M)
 
@@ -41,34 +42,32 @@ def hotspot_zones(markers: DataFrame) -> DataFrame:
         markers.where((F.col("risk_level") >= SENSITIVE_LEVEL) & geo.on_globe(latitude, longitude))
         .select("location", "risk_level", "radius_m", latitude, longitude)
         .withColumns(geo.cartesian_m(latitude, longitude))
-        .withColumn("cube", _box_at(0))
     )
-    components = connected_components(_linked_cubes(unhealthy)).withColumnRenamed("node", "cube")
-    members = materialize(
-        unhealthy.join(components, "cube", "left").select(
-            "location", "risk_level", F.coalesce("component", "cube").alias("component")
-        )
-    )
-    zones = members.groupBy("component").agg(
+    judged = materialize(_judge(_nearby_cubes(unhealthy)))
+    evident = materialize(connected_components(judged.where("linked")))
+    doubts = relabel(judged.where(~F.col("linked")), evident, "a", "b").where("a != b")
+    hidden = connected_components(_settle(doubts, unhealthy))
+
+    cubes = unhealthy.select("location", "risk_level", _box_at(0).alias("group"))
+    members = materialize(relabel(relabel(cubes, evident, "group"), hidden, "group"))
+    zones = members.groupBy("group").agg(
         F.min("location").alias("zone"),
         F.count("*").alias("zone_size"),
         F.max("risk_level").alias("zone_risk"),
     )
-    return members.join(materialize(zones), "component").drop("component", "risk_level")
+    return members.join(materialize(zones), "group").drop("group", "risk_level")
 
 
 def _box_at(depth: int) -> Column:
-    """The box that holds a marker after `depth` cuts of its cube."""
-    scale = float(CUTS_PER_SIDE**depth)
+    """The box that holds a marker after `depth` cuts. The boxes at depth 0 are the cubes."""
+    scale = float(CUTS_PER_SIDE) ** depth
     return F.struct(*(F.floor(F.col(axis) / CUBE_M * scale).alias(axis) for axis in AXES))
 
 
 def _summaries(markers: DataFrame, depth: int, side: str) -> DataFrame:
     """One struct column, named `side`, that describes each occupied box."""
-    circle = F.struct("radius_m", "latitude", "longitude")
-    key = ["cube", _box_at(depth).alias("box"), _box_at(max(depth - 1, 0)).alias("parent")]
-    boxes = markers.groupBy(*key).agg(
-        F.max(circle).alias("largest"),
+    boxes = markers.groupBy(_box_at(depth).alias("box"), _box_at(depth - 1).alias("parent")).agg(
+        F.max(F.struct("radius_m", "latitude", "longitude")).alias("largest"),
         F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
     )
@@ -76,60 +75,55 @@ def _summaries(markers: DataFrame, depth: int, side: str) -> DataFrame:
 
 
 def _nearby_cubes(markers: DataFrame) -> DataFrame:
-    """Pairs of cubes from the same or adjacent blocks. Geometry bounds each cube's partners."""
+    """Cubes `a` and `b` from the same or adjacent blocks. Geometry bounds each cube's partners."""
 
-    def block(side: str, shift: Column) -> Column:
-        corner = {axis: F.floor(F.col(f"{side}.cube.{axis}") / CUBES_IN_REACH) for axis in AXES}
-        return F.struct(*((corner[axis] + shift[i]).alias(axis) for i, axis in enumerate(AXES)))
+    def block(cube: str, shift: Column) -> Column:
+        home = [F.floor(F.col(cube)[axis] / CUBES_IN_REACH) for axis in AXES]
+        return F.struct(*((home[i] + shift[i]).alias(axis) for i, axis in enumerate(AXES)))
 
     shifts = F.lit([list(shift) for shift in product((-1, 0, 1), repeat=len(AXES))])
-    homes = _summaries(markers, 0, "a").withColumn("block", block("a", F.lit([0, 0, 0])))
+    homes = _summaries(markers, 0, "left").withColumns(
+        {"a": F.col("left.box"), "block": block("left.box", F.lit([0, 0, 0]))}
+    )
     visits = (
-        _summaries(markers, 0, "b")
+        _summaries(markers, 0, "right")
         .withColumn("shift", F.explode(shifts))
-        .withColumn("block", block("b", F.col("shift")))
+        .withColumns({"b": F.col("right.box"), "block": block("right.box", F.col("shift"))})
     )
-    return homes.join(visits, "block").where(F.col("a.cube") < F.col("b.cube"))
+    return homes.join(visits, "block").where("a < b")
 
 
 def _judge(pairs: DataFrame) -> DataFrame:
     """Keep the pairs of boxes that are known to touch, as `linked`, and those still in doubt."""
-    a, b = F.col("a.largest"), F.col("b.largest")
-    reach = a["radius_m"] + b["radius_m"]
-    apart_km = geo.distance_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
+    left, right = map(F.col, SIDES)
+    one, other = left.largest, right.largest
+    reach = one.radius_m + other.radius_m
+    apart = 1000 * geo.distance_km(one.latitude, one.longitude, other.latitude, other.longitude)
 
     def gap(axis: str) -> Column:
-        low_a, low_b, high_a, high_b = (
-            F.col(f"{side}.{end}.{axis}") for end in ("low", "high") for side in "ab"
-        )
-        return F.greatest(low_a - high_b, low_b - high_a, F.lit(0.0))
+        ahead, behind = left.low[axis] - right.high[axis], right.low[axis] - left.high[axis]
+        return F.greatest(ahead, behind, F.lit(0.0))
 
-    in_reach = reduce(F.hypot, map(gap, AXES)) <= reach + ROUNDING_SLACK_M
-    can_be_cut = (F.col("a.low") != F.col("a.high")) | (F.col("b.low") != F.col("b.high"))
+    can_be_cut = (left.low != left.high) | (right.low != right.high)
     return (
-        pairs.where(in_reach)
-        .withColumn("linked", apart_km * 1000 <= reach)
+        pairs.where(reduce(F.hypot, map(gap, AXES)) <= reach + ROUNDING_SLACK_M)
+        .withColumn("linked", apart <= reach)
         .where(F.col("linked") | can_be_cut)
-        .select(
-            *(F.col(f"{side}.cube").alias(f"cube_{side}") for side in "ab"),
-            *(F.col(f"{side}.box").alias(f"box_{side}") for side in "ab"),
-            "linked",
-        )
+        .select("a", "b", "linked", *(F.col(f"{side}.box").alias(f"{side}_box") for side in SIDES))
     )
 
 
-def _linked_cubes(markers: DataFrame) -> DataFrame:
-    """The edges `a`-`b` between cubes that hold at least one touching pair of markers."""
-    cubes = ["cube_a", "cube_b"]
-    links = []
-    pairs = _nearby_cubes(markers)
-    for depth in range(1, MAX_DEPTH + 2):
-        judged = materialize(_judge(pairs))
-        links.append(judged.where("linked").select(*cubes).distinct())
-        pairs = judged.where(~F.col("linked")).join(links[-1], cubes, "left_anti")
-        if pairs.isEmpty():
+def _settle(doubts: DataFrame, markers: DataFrame) -> DataFrame:
+    """The edges `a`-`b` of those doubtful pairs of boxes that do hold two touching markers."""
+    links = doubts.select("a", "b").limit(0)
+    for depth in range(1, MAX_DEPTH + 1):
+        if doubts.isEmpty():
             break
-        for side in "ab":
-            inside = F.col(f"box_{side}") == F.col(f"{side}.parent")
-            pairs = pairs.join(_summaries(markers, depth, side), inside)
-    return reduce(DataFrame.union, links).toDF("a", "b")
+        for side in SIDES:
+            inside = F.col(f"{side}_box") == F.col(f"{side}.parent")
+            doubts = doubts.join(_summaries(markers, depth, side), inside)
+        judged = materialize(_judge(doubts))
+        found = judged.where("linked").select("a", "b").distinct()
+        links = links.union(found)
+        doubts = judged.join(found, ["a", "b"], "left_anti")
+    return links

@@ -28,7 +28,9 @@ def _named(figures: Mapping[str, Column]) -> list[Column]:
     return [figure.alias(name) for name, figure in figures.items()]
 
 
-def _preprocess(readings: DataFrame, weather: DataFrame, output: Output) -> None:
+def _preprocess(readings: DataFrame, workspace: Workspace, output: Output) -> None:
+    weather, corrections = workspace.input("weather_raw"), workspace.settings.corrections
+
     def write_tables() -> None:
         missing = F.col("weather_missing")
         figures = {
@@ -43,7 +45,7 @@ def _preprocess(readings: DataFrame, weather: DataFrame, output: Output) -> None
             .otherwise("warm_up")
         )
         seen = Observation()
-        rows = hourly_features(readings, weather).observe(seen, *_named(figures))
+        rows = hourly_features(readings, weather, corrections).observe(seen, *_named(figures))
         names = ["processed", "pending", "warm_up"]
         output.write_split(rows.select(*PROCESSED_COLUMNS), table, names)
         output.report["hourly"] = seen.get
@@ -65,13 +67,12 @@ def preprocess_archive(workspace: Workspace, output: Output) -> None:
     The hourly rows that are cut from `processed` are kept too: `pending` holds each station's
     newest ones, whose outcome is not known yet, and `warm_up` its first ones.
     """
-    _preprocess(workspace.input("readings_raw"), workspace.input("weather_raw"), output)
+    _preprocess(workspace.input("readings_raw"), workspace, output)
 
 
 def preprocess_collected(workspace: Workspace, output: Output) -> None:
     """Write the processed table from the readings that the collect stage wrote."""
-    readings = workspace.output_of("collect").read("readings")
-    _preprocess(readings, workspace.input("weather_raw"), output)
+    _preprocess(workspace.output_of("collect").read("readings"), workspace, output)
 
 
 def stored_processed(workspace: Workspace) -> DataFrame:
@@ -79,7 +80,16 @@ def stored_processed(workspace: Workspace) -> DataFrame:
     return workspace.output_of(PREPROCESS.name).read("processed")
 
 
-PREPROCESS = Stage("preprocess", preprocess_archive, tables=("readings_raw", "weather_raw"))
+PREPROCESS = Stage(
+    "preprocess",
+    preprocess_archive,
+    tables=("readings_raw", "weather_raw"),
+    settings=("corrections",),
+)
 PREPROCESS_COLLECTED = Stage(
-    "preprocess", preprocess_collected, tables=("weather_raw",), after=("collect",)
+    "preprocess",
+    preprocess_collected,
+    tables=("weather_raw",),
+    after=("collect",),
+    settings=("corrections",),
 )

@@ -94,13 +94,19 @@ class RefreshableProcessedTable:
 
     def _affected_rows(self, changes: DataFrame) -> DataFrame:
         """The processed rows, less weather, whose windows can reach a changed hour."""
+        if self._totals.version == 1:
+            rows = series.series_of_hours(hourly.with_mean(changes))
+        else:
+            around = series.series_of_hours(self._hours_around(changes))
+            rows = around.where(F.col("target_clock") >= F.col("first_change"))
+        return features.with_calendar(rows.where(features.is_processed())).select(*OWN_COLUMNS)
+
+    def _hours_around(self, changes: DataFrame) -> DataFrame:
+        """The stored hourly means near the changes, each with its station's `first_change`."""
         context = materialize(_context_periods(self._totals.read(), changes))
         periods = [row.period for row in context.select("period").distinct().collect()]
         nearby = self._totals.read(periods).withColumn("period", _period())
-        hours = hourly.with_mean(nearby.join(context, ["location_id", "period"]))
-        affected = features.is_processed() & (F.col("target_clock") >= F.col("first_change"))
-        rows = series.series_of_hours(hours).where(affected)
-        return features.with_calendar(rows).select(*OWN_COLUMNS)
+        return hourly.with_mean(nearby.join(context, ["location_id", "period"]))
 
     def _stale_partitions(self, recomputed: DataFrame, notes: dict) -> list[str]:
         """The stored partitions with recomputed rows, revised weather or outdated medians."""

@@ -55,7 +55,7 @@ def processed_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A workspace in which nothing has run yet."""
-    return Workspace(spark, Settings(data_dir, scratch.scratch_folder(spark, "workspace")))
+    return Workspace(spark, Settings(data_dir, scratch.scratch_folder(spark, "workspace").path))
 
 
 def shared_workspace(spark: SparkSession, data_dir: str) -> Workspace:

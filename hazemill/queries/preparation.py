@@ -31,7 +31,7 @@ def aqi_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_truncated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index by the published rule, flagging hours that the default rule calls hazardous."""
-    return hourly.with_published_risk(hourly_mean(spark, data_dir)).drop("n_readings")
+    return hourly.with_published_risk(hourly_mean(spark, data_dir)).drop("n_readings", "risk_label")
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,20 @@ class Study:
             raise ValueError("The study period ends before it starts")
 
 
+@dataclass(frozen=True)
+class Corrections:
+    """Departures from the standard preprocessing rules, all off by default.
+
+    `drop_repeats` counts a reading that was delivered several times only once. `published_index`
+    cuts PM2.5 to one decimal before rating it, so that no hour falls between two bands.
+    `season_from_month` gives hours without weather their true season instead of code 0.
+    """
+
+    drop_repeats: bool = False
+    published_index: bool = False
+    season_from_month: bool = False
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """The shape of the random forests, and the seed of their bootstrap, test split and folds.
@@ -38,6 +52,10 @@ class ForestSettings:
     regressor_split_features: str = "onethird"
     classifier_split_features: str = "sqrt"
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.max_depth, self.min_leaf_rows) < 1:
+            raise ValueError("Trees, depth and rows per leaf must each be at least 1")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -46,4 +64,5 @@ class Settings:
     input_dir: str
     output_dir: str
     study: Study = Study()
+    corrections: Corrections = Corrections()
     forest: ForestSettings = ForestSettings()

@@ -11,45 +11,50 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.sources.files import Files
+from hazemill.sources.files import Files, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """Make sure that the session can checkpoint, and return where it does.
+    """Make sure that the session can checkpoint, and return the shared folder.
 
     Only a session on a single machine may fall back to a temporary folder.
     """
     context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     with _lock:
         if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if shared is None and context.master.partition("[")[0] != "local":
+            if not named and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="hazemill-"))
-    return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="hazemill-"))
+    return named or context.getCheckpointDir()
 
 
 def application_folder(spark: SparkSession) -> str:
     """The running application's own folder in the shared space."""
     shared = checkpoint_folder(spark)
-    application = spark.sparkContext.applicationId
+    owner = (spark.sparkContext.applicationId, shared)
     with _lock:
-        if application not in _application_folders:
+        if owner not in _application_folders:
             folder = Files(spark, shared).new_folder(shared, "hazemill")
             folder.remove_at_exit()
-            _application_folders[application] = folder.path
-        return _application_folders[application]
+            _application_folders[owner] = folder.path
+        return _application_folders[owner]
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the application's folder."""
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused folder in the application's folder."""
     parent = application_folder(spark)
-    return Files(spark, parent).new_folder(parent, label).path
+    return Files(spark, parent).new_folder(parent, label)
+
+
+def _written(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+    frame.write.parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -58,15 +63,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table's size on disk is known to the optimizer. So a join with it is a broadcast only if
     it is small, and otherwise a shuffle that adaptive execution can split on skewed keys.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block, as a long-lived job needs."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    try:
+        yield _written(frame, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several actions. Lost blocks are recomputed from the lineage."""
+    """Keep the rows on the executors during the block. Lost ones are recomputed by lineage."""
     frame.persist()
     try:
         yield frame

@@ -10,7 +10,7 @@ from hazemill.operators import hourly
 from hazemill.operators.cleaning import clean_readings
 from hazemill.operators.weather import clean_weather, join_weather
 from hazemill.sources import schemas
-from hazemill.sources.scratch import cached
+from hazemill.sources.scratch import staged
 from hazemill.sources.versioned import Delivery, VersionedTable
 from hazemill.streaming.job import MergingJob
 
@@ -39,7 +39,7 @@ class HourlyAqiStream(MergingJob):
         def rated(stored: DataFrame, arriving: DataFrame) -> DataFrame:
             return hourly.with_risk(_corrected_means(stored, arriving))
 
-        with cached(hourly.totals(batch, HOURLY_KEY)) as totals:
+        with staged(hourly.totals(batch, HOURLY_KEY)) as totals:
             self.hours.merge(totals, rated, delivery)
 
     def result(self) -> DataFrame:
@@ -74,7 +74,7 @@ class WeatherMergeStream(MergingJob):
         if self.merged.has_applied(delivery):
             return
         is_reading = F.col("pm25").isNotNull()
-        with cached(batch) as arrivals:
+        with staged(batch) as arrivals:
             weather = arrivals.where(~is_reading).select(*WEATHER_KEY, *WEATHER_MEASURES, "season")
             self.weather.upsert(weather.distinct(), WEATHER_KEY, delivery)
 

@@ -10,7 +10,7 @@ from hazemill.functions import air_quality, timestamps
 from hazemill.operators import hourly
 from hazemill.operators.cleaning import clean_readings
 from hazemill.sources import schemas
-from hazemill.sources.scratch import cached
+from hazemill.sources.scratch import staged
 from hazemill.sources.versioned import Delivery, VersionedTable
 from hazemill.streaming.job import MergingJob
 
@@ -56,17 +56,21 @@ def daily_alerts(totals: DataFrame) -> DataFrame:
     """One alert per station and day with unhealthy hours.
 
     Hours are rated by the published rule, so that a mean between two bands raises no false alarm.
+    Under that rule the hour with the highest mean also has the highest level.
     """
-    rated = hourly.with_published_risk(hourly.with_mean(totals))
-    return (
-        rated.where(F.col("risk_level") >= air_quality.SENSITIVE_LEVEL)
+    days = (
+        hourly.with_mean(totals)
+        .where(F.col("pm25") >= air_quality.UNHEALTHY_PM25)
         .groupBy(*ALERT_KEY)
         .agg(
             F.min("hour").alias("first_hour"),
             F.count("*").alias("n_hours"),
-            F.max("risk_level").alias("risk_level"),
+            F.max("pm25").alias("pm25"),
         )
-        .withColumn("advice", air_quality.advice(F.col("risk_level")))
+    )
+    advice = air_quality.advice(F.col("risk_level")).alias("advice")
+    return hourly.with_published_risk(days).select(
+        *ALERT_KEY, "first_hour", "n_hours", "risk_level", advice
     )
 
 
@@ -85,7 +89,7 @@ class StationStatusStream(MergingJob):
         return clean_readings(self._stream("readings_raw")).select(*STATION_HOUR_KEY, "pm25")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(hourly.totals(batch, STATION_HOUR_KEY)) as totals:
+        with staged(hourly.totals(batch, STATION_HOUR_KEY)) as totals:
             self.board.merge(totals, updated_board, delivery)
 
     def result(self) -> DataFrame:
@@ -111,7 +115,7 @@ class RiskAlertStream(MergingJob):
         return clean_readings(self._stream("readings_raw")).select(*STATION_HOUR_KEY, "pm25")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(hourly.totals(batch, STATION_HOUR_KEY)) as totals:
+        with staged(hourly.totals(batch, STATION_HOUR_KEY)) as totals:
             self.hours.merge(totals, partial(hourly.add_totals, key=STATION_HOUR_KEY), delivery)
             self.alerts.merge(totals.select(*ALERT_KEY).distinct(), self._reassessed, delivery)
 

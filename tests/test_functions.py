@@ -97,6 +97,11 @@ def test_display_rounding_is_half_to_even_on_the_decimal_value(evaluate):
     assert evaluate(numeric.one_decimal, "double", values) == [34.4, 34.6, 34.4, 34.5, None]
 
 
+def test_noise_cannot_tip_a_comparison_at_a_rounding_tie(evaluate):
+    means = [55.58593749999996, 55.5859375, 55.58593750000003, 55.5859374]
+    assert evaluate(numeric.comparable, "double", means) == [55.585938] * 3 + [55.585937]
+
+
 def test_distance_across_the_date_line_and_to_the_antipode(evaluate):
     def along_equator(longitude):
         return geo.distance_km(F.lit(0.0), F.lit(179.5), F.lit(0.0), longitude)

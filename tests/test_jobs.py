@@ -155,6 +155,7 @@ def test_the_command_line(awkward_dir, tmp_path, capsys):
     assert run("show", "collect") == collected
     preprocessed = run("preprocess", "--collected")
     assert preprocessed["report"]["readings"]["readings"] == collected["report"]["readings"]
+    assert len(run("show", "collect", "--preview", "readings")["rows"]) == 3
 
     report = csv_rows(run("query", "location_report", "--csv")["tables"]["location_report"])
     assert len(report) == stated_result("location_report", awkward_dir).num_rows

@@ -1,4 +1,4 @@
-"""Zones against comparing every pair of markers, and heat tiles against a direct blur."""
+"""Markers against known figures, zones against all pairs, and heat tiles against a direct blur."""
 
 import math
 import random
@@ -8,15 +8,39 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazemill.operators import heat
+from hazemill.operators import heat, locations
+from hazemill.operators.cleaning import clean_readings
 from hazemill.operators.components import connected_components
+from hazemill.operators.features import with_calendar
+from hazemill.operators.hourly import with_risk
+from hazemill.operators.patterns import risk_distribution
 from hazemill.operators.zones import hotspot_zones
 from hazemill.queries import mapping
-from tests.support import data_dir, frame, stated_result
+from tests.support import data_dir, frame, reading, stated_result
 
 MARKERS = "location string, latitude double, longitude double, radius_m double, risk_level int"
 METRES_PER_DEGREE = 6_371_000 * math.pi / 180
 
+# One station's 457 hours as `PM2.5:number of hours`, for which the map's figures are known.
+KNOWN_STATION = """
+    4:1 6:2 7:1 8:4 11:4 12:3 13:5 14:3 15:3 16:4 17:10 18:9 19:11 20:13 21:8 22:10 23:6 24:13
+    25:11 26:12 27:22 28:8 29:11 30:10 31:18 32:14 33:18 34:9 35:11 36:10 37:12 38:11 39:11
+    40:14 41:16 42:15 43:11 44:12 45:7 46:4 47:7 48:3 49:6 50:3 51:8 52:2 53:6 54:5 55:4 56:2
+    57:1 58:4 59:6 60:2 61:3 62:1 63:3 64:2 65:2 66:3 67:2 68:1 69:3 72:1
+"""
+
+
+def test_the_marker_of_a_station_with_known_figures(spark):
+    counts = [pair.split(":") for pair in KNOWN_STATION.split()]
+    values = [float(pm25) for pm25, n_hours in counts for _ in range(int(n_hours))]
+    readings = frame(spark, "readings_raw", [reading(*hour) for hour in enumerate(values)])
+    hours = with_calendar(with_risk(clean_readings(readings)))
+    report = locations.location_report(hours)
+    assert report.select("avg_pm25", "avg_aqi", "max_aqi").first() == (34.5, 99.1, 160)
+    marker = locations.map_markers(report).first()
+    assert (marker.label, marker.radius_m) == ("Moderate", pytest.approx(379.28))
+    assert [row.n_rows for row in risk_distribution(hours).collect()] == [15, 239, 167, 36]
+
 
 def zones_by_brute_force(markers: list[tuple]) -> set[tuple]:
     names, latitudes, longitudes, radii, levels = map(np.array, zip(*markers))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from hazemill.operators import series, timeline
 from hazemill.operators.cleaning import clean_readings
+from hazemill.operators.features import preprocess
 from hazemill.operators.hourly import hourly_mean
 from hazemill.queries import timelines
+from hazemill.settings import Corrections
 from hazemill.sources.tables import read_table
 from tests.support import assert_same_rows, frame, land, reading, records, stated_result
 
@@ -29,6 +31,24 @@ def test_slicing_busy_stations_changes_no_bit(spark, awkward_dir, slice_rows):
     assert exactly(series.series_of_readings(readings, slice_rows)) == exactly(whole)
 
 
+@pytest.mark.parametrize(
+    ("corrections", "expected"),
+    [
+        (Corrections(), (12.05, 500, 500, 0)),
+        (Corrections(drop_repeats=True), (12.1, 51, 51, 0)),
+        (Corrections(published_index=True), (12.05, 50, 50, 0)),
+        (Corrections(season_from_month=True), (12.05, 500, 500, 2)),
+    ],
+)
+def test_each_correction_changes_only_its_own_rule(spark, corrections, expected):
+    july = range(24 * 190, 24 * 193)
+    rows = [reading(hours, pm25) for hours in july for pm25 in (12.0, 12.0, 12.0, 12.2)]
+    readings, weather = frame(spark, "readings_raw", rows), frame(spark, "weather_raw", [])
+    processed = preprocess(readings, weather, corrections)
+    found = processed.select("pm25", "aqi", "next_day_aqi", "season_encoded").collect()
+    assert list(map(tuple, found)) == [expected] * 24
+
+
 def test_all_stations_are_sliced_when_too_many_are_busy(spark, awkward_dir, monkeypatch):
     readings = read_table(spark, awkward_dir, "readings_raw")
     whole = series.series_of_readings(readings)

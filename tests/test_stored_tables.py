@@ -92,6 +92,14 @@ def test_the_latest_commit_is_found_in_a_history_of_any_length(spark, tmp_path):
         assert CommitLog(spark, str(tmp_path)).entry == {"number": number}
 
 
+def test_scratch_tables_go_to_the_named_folder_and_staged_ones_are_removed(spark):
+    shared = scratch.checkpoint_folder(spark).removeprefix("file:")
+    with scratch.staged(spark.range(3)) as rows:
+        written = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert rows.count() == 3 and all(path.is_relative_to(shared) for path in written)
+    assert not any(path.exists() for path in written)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
