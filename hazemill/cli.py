@@ -10,7 +10,7 @@ from dataclasses import fields
 from datetime import date
 from functools import partial
 
-from hazemill.errors import MissingColumnsError, MissingInputError
+from hazemill.errors import MissingColumnsError, MissingInputError, SettingsError
 from hazemill.plans import archive, end_to_end, evaluate, experiments, intake, map_report, predict
 from hazemill.plans.collect import COLLECT
 from hazemill.plans.explore import EXPLORE
@@ -202,14 +202,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         settings = _given_settings(options)
-    except ValueError as error:
+    except SettingsError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hazemill").setLevel(logging.INFO)
 
     try:
         summary = options.command(Workspace(start_session(), settings), options)
-    except (MissingInputError, MissingColumnsError) as error:
+    except (MissingInputError, MissingColumnsError, SettingsError) as error:
         print(f"hazemill: {error}", file=sys.stderr)
         return 1
     print(json.dumps(summary, indent=2, ensure_ascii=False, default=str))

@@ -13,6 +13,10 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
+class SettingsError(ValueError):
+    """A setting is impossible, or at odds with what is already stored."""
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:
     """Raise `MissingColumnsError`, naming every one of `columns` that `frame` lacks."""
     present = set(frame.columns)

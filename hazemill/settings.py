@@ -1,8 +1,14 @@
 """Settings shared by all jobs."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
+from hazemill.errors import SettingsError
+
+MAX_TREE_DEPTH = 30
+_SPLIT_FEATURES = re.compile(r"all|onethird|sqrt|log2|[1-9]\d*")
+
 
 @dataclass(frozen=True)
 class Study:
@@ -16,11 +22,11 @@ class Study:
 
     def __post_init__(self) -> None:
         if not (-90 <= self.latitude <= 90 and -180 <= self.longitude <= 180):
-            raise ValueError(f"The centre {self.latitude}, {self.longitude} is not on the globe")
+            raise SettingsError(f"The centre {self.latitude}, {self.longitude} is not on the globe")
         if not self.radius_km >= 0:
-            raise ValueError("The radius must not be negative")
+            raise SettingsError("The radius must not be negative")
         if self.last_date < self.first_date:
-            raise ValueError("The study period ends before it starts")
+            raise SettingsError("The study period ends before it starts")
 
 
 @dataclass(frozen=True)
@@ -53,8 +59,13 @@ class ForestSettings:
     classifier_split_features: str = "sqrt"
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth, self.min_leaf_rows) < 1:
-            raise ValueError("Trees, depth and rows per leaf must each be at least 1")
+        if min(self.trees, self.min_leaf_rows) < 1:
+            raise SettingsError("A forest needs at least one tree and one row per leaf")
+        if not 1 <= self.max_depth <= MAX_TREE_DEPTH:
+            raise SettingsError(f"The depth of a tree must be from 1 to {MAX_TREE_DEPTH}")
+        for choice in (self.regressor_split_features, self.classifier_split_features):
+            if not _SPLIT_FEATURES.fullmatch(choice):
+                raise SettingsError(f"'{choice}' is not all, onethird, sqrt, log2 or a number")
 
 
 @dataclass(frozen=True)

@@ -163,7 +163,16 @@ def test_the_command_line(awkward_dir, tmp_path, capsys):
     assert board["rows"] == stated_result("stream_station_status", awkward_dir).num_rows
 
 
-def test_impossible_settings_are_refused(capsys):
+@pytest.mark.parametrize(
+    ("option", "value", "complaint"),
+    [
+        ("--first-date", "2030-01-01", "ends before it starts"),
+        ("--latitude", "91", "not on the globe"),
+        ("--max-depth", "40", "from 1 to 30"),
+        ("--regressor-split-features", "half", "'half' is not"),
+    ],
+)
+def test_impossible_settings_are_refused(capsys, option, value, complaint):
     with pytest.raises(SystemExit):
-        main(["collect", "--first-date", "2030-01-01"])
-    assert "ends before it starts" in capsys.readouterr().err
+        main(["run", option, value])
+    assert complaint in capsys.readouterr().err

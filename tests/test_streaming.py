@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazemill.errors import SettingsError
 from hazemill.plans.preprocess import PREPROCESS
 from hazemill.streaming.collect import CollectStream
 from hazemill.streaming.forecasts import ForecastErrorStream
@@ -94,6 +95,13 @@ def test_unusable_pages_are_set_aside_once_with_their_bodies(workspace, landing)
     assert sorted(map(tuple, stored)) == sorted(expected)
 
 
+def test_the_grain_of_stored_tables_cannot_be_changed(workspace, landing):
+    land(landing, "readings_raw", [reading()])
+    HourlyAqiStream(workspace, grain="day").catch_up()
+    with pytest.raises(SettingsError, match="kept by day"):
+        HourlyAqiStream(workspace).catch_up()
+
+
 def test_weather_alone_completes_rows_stored_earlier(workspace, landing):
     tables = awkward.tables()
     land(landing, "readings_raw", tables["readings_raw"])
