@@ -92,17 +92,21 @@ def rows_per_hour(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy(*WEATHER_KEY).agg(F.count("pm25").alias("n_rows"))
 
 
-def exact_medians(hourly: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row: the median of each measure over the hourly rows that find weather.
+def weighted_medians(hour_counts: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row: the median of each measure, with every weather hour counted `n_rows` times.
 
-    Each weather hour is weighted by its number of rows, so the medians are taken over one value
-    per clock hour, however many stations there are.
+    This takes one value per clock hour into memory, however many stations there are.
     """
-    return join_weather(rows_per_hour(hourly), clean).agg(
+    return join_weather(hour_counts, clean).agg(
         *(F.percentile(name, 0.5, F.col("n_rows")).alias(name) for name in WEATHER_MEASURES)
     )
 
 
+def exact_medians(hourly: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row: the median of each measure over the hourly rows that find weather."""
+    return weighted_medians(rows_per_hour(hourly), clean)
+
+
 def estimated_medians(hourly: DataFrame, clean: DataFrame) -> DataFrame:
     """Like `exact_medians`, from mergeable sketches, which need no shuffle by hour."""
 

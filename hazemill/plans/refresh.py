@@ -9,7 +9,7 @@ from hazemill.columns import FORECAST_HORIZON, HOURLY_KEY, PROCESSED_COLUMNS, WE
 from hazemill.functions.timestamps import clock_hour
 from hazemill.operators import features, hourly, series
 from hazemill.operators.cleaning import clean_readings
-from hazemill.operators.weather import clean_weather, exact_medians, fill_weather
+from hazemill.operators.weather import clean_weather, fill_weather, weighted_medians
 from hazemill.session import side_by_side
 from hazemill.sources import files, schemas
 from hazemill.sources.scratch import materialize
@@ -23,6 +23,8 @@ PROCESSED = (
     "temp_humidity double, pm25 double, aqi int, risk_level int, risk_label string, "
     "next_day_aqi int, weather_missing boolean, added_in int"
 )
+STATION_COUNTS = "location_id bigint, period string, n_rows bigint"
+HOUR_COUNTS = "date date, hour int, n_rows bigint"
 WEATHER_COLUMNS = (*WEATHER_MEASURES, "season_encoded", "temp_humidity")
 OWN_COLUMNS = tuple(name for name in PROCESSED_COLUMNS if name not in WEATHER_COLUMNS)
 
@@ -39,16 +41,22 @@ class RefreshableProcessedTable:
     """The processed table, stored beside the hourly totals it is made from.
 
     A delivery is added to the totals. Then only the stretch of each station's series around its
-    changed hours is recomputed, and only the months that hold such rows are rewritten. Rows with
-    filled weather have partitions of their own, so a shift of the medians rewrites just those.
+    changed hours is recomputed, and only the months that hold such rows are read and rewritten.
+    Two small tables of row counts stand in for the other months: one per station and month to find
+    that stretch, and one per clock hour to weight the weather's medians. Rows with filled weather
+    have partitions of their own, so a shift of the medians rewrites just those.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        def table(name: str, schema: str, partition: Column) -> VersionedTable:
+            return VersionedTable(spark, files.join(folder, name), schema, partition)
+
+        filled = F.when(F.col("weather_missing"), FILLED).otherwise("")
         self._spark = spark
-        totals = f"{schemas.HOURLY_KEY}, {schemas.TOTALS}"
-        self._totals = VersionedTable(spark, files.join(folder, "totals"), totals, _period())
-        partition = F.concat(_period(), F.when(F.col("weather_missing"), FILLED).otherwise(""))
-        self._rows = VersionedTable(spark, files.join(folder, "processed"), PROCESSED, partition)
+        self._totals = table("totals", f"{schemas.HOURLY_KEY}, {schemas.TOTALS}", _period())
+        self._station_counts = table("station-counts", STATION_COUNTS, F.col("period"))
+        self._hour_counts = table("hour-counts", HOUR_COUNTS, _period())
+        self._rows = table("processed", PROCESSED, F.concat(_period(), filled))
 
     @property
     def version(self) -> int:
@@ -77,13 +85,13 @@ class RefreshableProcessedTable:
         delivery = Delivery(fingerprint)
         if self._rows.has_applied(delivery) and self._rows.notes["weather"] == weather_digests:
             return
-        self._totals.merge(changes, partial(hourly.add_totals, key=HOURLY_KEY), delivery)
+        self._add_to_totals(changes, delivery)
 
         recomputed, medians = side_by_side(
             self._spark,
             [
                 lambda: materialize(self._affected_rows(changes)),
-                lambda: materialize(exact_medians(hourly.with_mean(self._totals.read()), clean)),
+                lambda: materialize(weighted_medians(self._hour_counts.read(), clean)),
             ],
         )
         notes = {"medians": medians.first().asDict(), "weather": weather_digests}
@@ -92,6 +100,23 @@ class RefreshableProcessedTable:
         complete = features.with_weather_features(fill_weather(rows, clean, medians))
         self._rows.replace(stale, complete, delivery, notes)
 
+    def _add_to_totals(self, changes: DataFrame, delivery: Delivery) -> None:
+        """Add a delivery once, and count the rows of its months anew."""
+        self._totals.merge(changes, partial(hourly.add_totals, key=HOURLY_KEY), delivery)
+        periods = self._totals.partitions_of(changes)
+        hours = self._totals.read(periods).withColumn("period", _period())
+
+        def recount(table: VersionedTable, *key: str) -> None:
+            table.replace(periods, hours.groupBy(*key).agg(F.count("*").alias("n_rows")))
+
+        side_by_side(
+            self._spark,
+            [
+                partial(recount, self._station_counts, "location_id", "period"),
+                partial(recount, self._hour_counts, "date", "hour"),
+            ],
+        )
+
     def _affected_rows(self, changes: DataFrame) -> DataFrame:
         """The processed rows, less weather, whose windows can reach a changed hour."""
         if self._totals.version == 1:
@@ -103,7 +128,7 @@ class RefreshableProcessedTable:
 
     def _hours_around(self, changes: DataFrame) -> DataFrame:
         """The stored hourly means near the changes, each with its station's `first_change`."""
-        context = materialize(_context_periods(self._totals.read(), changes))
+        context = materialize(_context_periods(self._station_counts.read(), changes))
         periods = [row.period for row in context.select("period").distinct().collect()]
         nearby = self._totals.read(periods).withColumn("period", _period())
         return hourly.with_mean(nearby.join(context, ["location_id", "period"]))
@@ -127,7 +152,7 @@ def _digest_per_period(clean: DataFrame) -> dict[str, int]:
     return dict(clean.groupBy(_period()).agg(F.bit_xor(F.xxhash64(*clean.columns))).collect())
 
 
-def _context_periods(totals: DataFrame, changes: DataFrame) -> DataFrame:
+def _context_periods(station_counts: DataFrame, changes: DataFrame) -> DataFrame:
     """Per changed station, the months within `CONTEXT_ROWS` of its changes, and the first change.
 
     Windows count rows, so across a long pause the context can lie months back.
@@ -137,15 +162,13 @@ def _context_periods(totals: DataFrame, changes: DataFrame) -> DataFrame:
     changed = changes.groupBy(*key).agg(F.min(clock).alias("first_change"))
     station = Window.partitionBy("location_id")
     is_changed = F.col("first_change").isNotNull()
-    end, start = F.col("end"), F.col("end") - F.col("count")
+    end, start = F.col("end"), F.col("end") - F.col("n_rows")
     needed = (end > F.min(F.when(is_changed, start)).over(station) - CONTEXT_ROWS) & (
         start < F.max(F.when(is_changed, end)).over(station) + CONTEXT_ROWS
     )
     return (
-        totals.groupBy(*key)
-        .count()
-        .join(changed, ["location_id", "period"], "left")
-        .withColumn("end", F.sum("count").over(station.orderBy("period")))
+        station_counts.join(changed, ["location_id", "period"], "left")
+        .withColumn("end", F.sum("n_rows").over(station.orderBy("period")))
         .withColumns({"needed": needed, "first_change": F.min("first_change").over(station)})
         .where("needed")
         .select("location_id", "period", "first_change")

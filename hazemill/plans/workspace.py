@@ -38,10 +38,14 @@ class Output:
         """Where a table or a model of this run is stored."""
         return files.join(self.folder, self.tables.get(name, {}).get("path", name))
 
+    def has(self, name: str) -> bool:
+        """Whether this run wrote a table of that name, and it is still there."""
+        return name in self.tables and files.Files(self.spark, self.folder).exists(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A stored table with the types it was written with."""
         path = self.path(name)
-        if name not in self.tables or not files.Files(self.spark, path).exists(path):
+        if not self.has(name):
             raise MissingInputError(f"The stored table '{name}' is missing: nothing at {path}")
         table = self.tables[name]
         if table["format"] == "csv":
@@ -142,13 +146,13 @@ class Workspace:
         return output
 
     def _latest(self, stage: str) -> Output | None:
+        """The last published run, unless some of its tables have since been removed."""
         entry = CommitLog(self.spark, self.folder(stage)).entry
         if entry is None:
             return None
         folder = self.folder(stage, entry["folder"])
-        if not files.Files(self.spark, folder).exists(folder):
-            return None
-        return Output(self.spark, folder, entry["basis"], entry["tables"], entry["report"])
+        output = Output(self.spark, folder, entry["basis"], entry["tables"], entry["report"])
+        return output if all(map(output.has, output.tables)) else None
 
     def _basis(self, stage: Stage) -> str:
         """A digest of all that the stage depends on. Any missing input stops the stage here."""

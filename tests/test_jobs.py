@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -76,6 +77,13 @@ def test_new_input_replaces_a_finished_output(spark, tmp_path):
     assert workspace.run(intake.EXPORT_CSV).read("readings").count() == 2
 
 
+def test_a_stage_that_has_lost_a_table_is_not_finished(spark, tmp_path):
+    land(tmp_path, "readings_raw", [reading()])
+    workspace = workspace_for(spark, tmp_path, tmp_path / "project")
+    shutil.rmtree(workspace.run(intake.VALIDATE_READINGS).path("sensors"))
+    assert workspace.resume(intake.VALIDATE_READINGS).read("sensors").count() == 1
+
+
 def test_only_the_settings_of_a_stage_make_it_run_again(spark, awkward_dir, tmp_path):
     workspace = workspace_for(spark, awkward_dir, tmp_path)
 

@@ -141,12 +141,14 @@ def test_refreshing_in_any_order_with_stops_and_repeats_equals_a_rebuild(spark,
     assert_equals_a_rebuild(apply(readings[1200:], weather), tmp_path / "all", readings, weather)
 
 
-def test_a_late_reading_rewrites_only_the_months_around_it(spark, tmp_path):
+def test_a_late_reading_touches_only_the_months_around_it(spark, tmp_path):
     history = [reading(hours, 10.0 + hours % 37) for hours in range(0, 24 * 360, 2)]
     late = [reading(24 * 181 + 21, 400.0) | {"landed_at": history[-1]["landed_at"] + timedelta(1)}]
     table = RefreshableProcessedTable(spark, str(tmp_path / "table"))
-    for delivery in (history, late):
-        table.apply(frame(spark, "readings_raw", delivery), frame(spark, "weather_raw", []))
+    table.apply(frame(spark, "readings_raw", history), frame(spark, "weather_raw", []))
+    for distant in tmp_path.glob("table/totals/v1-*/part=2024-0[1239]/*.parquet"):
+        distant.write_text("spoiled on purpose, so that reading this month would fail")
+    table.apply(frame(spark, "readings_raw", late), frame(spark, "weather_raw", []))
     assert partitions_written(tmp_path / "table/totals", 2) == {"2024-06"}
     rewritten = partitions_written(tmp_path / "table/processed", 2)
     assert rewritten == {"2024-06-filled", "2024-07-filled"}
