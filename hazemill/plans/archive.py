@@ -52,7 +52,7 @@ class CurrentReadings:
     """A table in which the latest version of each reading wins, even if its value is null.
 
     `action` tells whether an archived reading was `kept` or `updated` by a collected one, or the
-    key was `inserted` by collection.
+    key was `inserted` by collection. A table must always be opened with the same `grain`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
