@@ -7,7 +7,7 @@ that lasts as long as the Spark application.
 import tempfile
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,14 +66,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _written(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+class WorkingTables:
+    """The intermediate tables of one computation. What is left is removed after the block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> "WorkingTables":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._cleanup.close()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like `materialize`, for a table that the computation's result does not read."""
+        folder = scratch_folder(frame.sparkSession, "table")
+        self._cleanup.callback(folder.remove)
+        table = _written(frame, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is removed after the block, as a long-lived job needs."""
-    folder = scratch_folder(frame.sparkSession, "table")
-    try:
-        yield _written(frame, folder)
-    finally:
-        folder.remove()
+    with WorkingTables() as work:
+        yield work.store(frame)
 
 
 @contextmanager
