@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training: dedup, filters, scores and token ids.
 
 The code that tasks run travels with each job, so executors need numpy, pandas and pyarrow (and
-tokenizers and zstandard for the token formats) but no copy of this package.
+tokenizers for the token store) but no copy of this package.
 """
 
 import sys

@@ -78,11 +78,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 class SpanHashes:
     """Polynomial 64-bit hashes of spans of an array of unsigned integers, each in constant time."""
 
-    def __init__(self, values: np.ndarray) -> None:
-        powers = np.cumprod(np.full(len(values) + 1, GOLDEN, np.uint64))
+    def __init__(self, values: np.ndarray, base: int = GOLDEN) -> None:
+        powers = np.cumprod(np.full(len(values) + 1, base, np.uint64))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum((values + np.uint64(1)) * powers[:-1], out=self._sums[1:])
-        self._inverse_powers = powers[::-1] * np.uint64(pow(GOLDEN, -len(powers), 1 << 64))
+        self._inverse_powers = powers[::-1] * np.uint64(pow(base, -len(powers), 1 << 64))
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """The hashes of `values[start:end]`. Equal spans hash alike in any place of any array."""

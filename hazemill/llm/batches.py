@@ -1,6 +1,7 @@
 """Running numpy code in Spark tasks on portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazemill.llm.arrays import text_bytes
+from hazemill.llm.arrays import list_rows, run_offsets, text_bytes
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 14
@@ -69,6 +70,7 @@ def map_groups(
     schema: str,
     order: Sequence[str] = (),
     column: str = "text",
+    max_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply `work` to chunks of whole groups, sorted by the integer `key` and then by `order`.
 
@@ -78,7 +80,7 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         open_group: list[pa.RecordBatch] = []
         for batch in batches:
-            for chunk in chunks(batch, column):
+            for chunk in chunks(batch, column, max_bytes):
                 joined = pa.concat_batches([*open_group, chunk])
                 keys = joined[key].to_numpy()
                 complete = np.searchsorted(keys, keys[-1])
@@ -89,3 +91,14 @@ def map_groups(
             yield from work(last)
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), run, schema)
+
+
+def groups(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with the same `key`."""
+    for start, end in pairwise(run_offsets(batch[key].to_numpy()).tolist()):
+        yield batch.slice(start, end - start)
+
+
+def as_one_row(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A column with a single row that lists the values."""
+    return list_rows(values, np.array([0, len(values)]))

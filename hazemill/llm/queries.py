@@ -5,11 +5,23 @@ Tokenizer files are looked up in `tokenizer_dir`, by default the folder named by
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemill.llm import decontamination, exact_dedup, language_id, token_store
+from hazemill.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    near_dedup,
+    piece_codec,
+    secret_scan,
+    substring_dedup,
+    token_store,
+)
 from hazemill.llm.documents import in_fold
+from hazemill.llm.piece_model import load_piece_model
 from hazemill.sources.scratch import scratch_folder
 from hazemill.sources.tables import table_path
 
@@ -33,6 +45,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.copy_groups(corpus_table(spark, data_dir))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals or nearly equals."""
+    return line_dedup.deduplicate_lines(corpus_table(spark, data_dir))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models for which a quarter of the documents is held out."""
     docs, held_out = corpus_table(spark, data_dir), in_fold(2, folds=4)
@@ -56,6 +73,31 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the rules' share."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        texts = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(texts, ",")
+
+    docs = corpus_table(spark, data_dir)
+    return secret_scan.find_secrets(docs, secret_scan.fit_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(listed(of_kinds(*secret_scan.RULES)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.size(of_kinds(secret_scan.TAGGED)).cast("long").alias("n_tagged"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by models for which a seventh of them is held out."""
+    return lm_scoring.score_documents(corpus_table(spark, data_dir), in_fold(2, folds=7))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as a token store, and read each document's place and checksum back."""
     store = token_store.write_token_store(
@@ -65,3 +107,25 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         END_ID,
     )
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = load_piece_model(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return piece_codec.encode(corpus_table(spark, data_dir), model)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that stays."""
+    return near_dedup.near_copy_classes(corpus_table(spark, data_dir))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of what remains."""
+    return substring_dedup.remove_repeats(corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazemill.llm.arrays import byte_rows, list_rows, offsets_of, text_bytes
-from hazemill.llm.batches import Columns, chunks, map_batches
+from hazemill.llm.batches import Columns, as_one_row, chunks, map_batches
 from hazemill.llm.documents import DOCUMENT, keyed
 from hazemill.llm.tables import broadcast_if_small
 from hazemill.llm.wavelet import BitPlane, WaveletMatrix
@@ -198,9 +198,9 @@ def _build_shards(
                 rows["range_no"][:1],
                 [written],
                 [len(tokens)],
-                list_rows(rows["doc_id"], np.array([0, len(rows)])),
-                [np.diff(offsets).astype(np.int64) + 1],
-                [matrix.alphabet],
+                as_one_row(rows["doc_id"]),
+                as_one_row(np.diff(offsets) + 1),
+                as_one_row(matrix.alphabet),
                 [[plane.packed for plane in matrix.planes]],
             ]
             written += len(tokens)
