@@ -1,7 +1,7 @@
 """Null-safe arithmetic, rounding and small lookups."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,6 +16,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True where some condition holds. Halving keeps the expression shallow, however many."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def holds(condition: Column) -> Column:
     """The condition with an unknown outcome counted as false."""
     return condition.eqNullSafe(True)

@@ -57,7 +57,7 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str, grain: str = "month") -> None:
         by_time = time_partition(F.col("datetime"), grain)
-        self._table = VersionedTable(spark, folder, SCHEMA, by_time)
+        self._table = VersionedTable(spark, folder, SCHEMA, by_time, KEY, "datetime")
 
     def load(self, archive: DataFrame) -> None:
         """Fill the table from archived readings, dated by their arrival. Only done once."""
@@ -80,7 +80,7 @@ def upsert_readings(workspace: Workspace) -> DataFrame:
     def collect() -> DataFrame:
         sensors = study_sensors(parse_location_pages(workspace.input("location_pages")), study)
         pages = parse_measurement_pages(workspace.input("measurement_pages"))
-        return materialize(collected_readings(pages, sensors, study))
+        return materialize(collected_readings(pages, materialize(sensors), study))
 
     collected, _ = side_by_side(
         workspace.spark, [collect, lambda: table.load(workspace.input("readings_raw"))]

@@ -1,5 +1,6 @@
 """A processed table that is kept up to date delivery by delivery, without rebuilding it."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from hazemill.operators.cleaning import clean_readings
 from hazemill.operators.weather import clean_weather, fill_weather, weighted_medians
 from hazemill.session import side_by_side
 from hazemill.sources import files, schemas
-from hazemill.sources.scratch import materialize
+from hazemill.sources.scratch import WorkingTables
 from hazemill.sources.tables import content_fingerprint
 from hazemill.sources.versioned import Delivery, VersionedTable, time_partition
 
@@ -23,8 +24,10 @@ PROCESSED = (
     "temp_humidity double, pm25 double, aqi int, risk_level int, risk_label string, "
     "next_day_aqi int, weather_missing boolean, added_in int"
 )
+TOTALS = f"{schemas.HOURLY_KEY}, {schemas.TOTALS}, first_delivery string"
 STATION_COUNTS = "location_id bigint, period string, n_rows bigint"
 HOUR_COUNTS = "date date, hour int, n_rows bigint"
+BY_STATION, BY_HOUR = ("period", "location_id"), ("date", "hour")
 WEATHER_COLUMNS = (*WEATHER_MEASURES, "season_encoded", "temp_humidity")
 OWN_COLUMNS = tuple(name for name in PROCESSED_COLUMNS if name not in WEATHER_COLUMNS)
 
@@ -41,22 +44,22 @@ class RefreshableProcessedTable:
     """The processed table, stored beside the hourly totals it is made from.
 
     A delivery is added to the totals. Then only the stretch of each station's series around its
-    changed hours is recomputed, and only the months that hold such rows are read and rewritten.
+    changed hours is recomputed, and only the rows that come out differently are written.
     Two small tables of row counts stand in for the other months: one per station and month to find
     that stretch, and one per clock hour to weight the weather's medians. Rows with filled weather
     have partitions of their own, so a shift of the medians rewrites just those.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str, schema: str, partition: Column) -> VersionedTable:
-            return VersionedTable(spark, files.join(folder, name), schema, partition)
+        def table(name: str, schema: str, partition: Column, key: Sequence[str]) -> VersionedTable:
+            return VersionedTable(spark, files.join(folder, name), schema, partition, key, key[0])
 
         filled = F.when(F.col("weather_missing"), FILLED).otherwise("")
         self._spark = spark
-        self._totals = table("totals", f"{schemas.HOURLY_KEY}, {schemas.TOTALS}", _period())
-        self._station_counts = table("station-counts", STATION_COUNTS, F.col("period"))
-        self._hour_counts = table("hour-counts", HOUR_COUNTS, _period())
-        self._rows = table("processed", PROCESSED, F.concat(_period(), filled))
+        self._totals = table("totals", TOTALS, _period(), HOURLY_KEY)
+        self._station_counts = table("station-counts", STATION_COUNTS, F.col("period"), BY_STATION)
+        self._hour_counts = table("hour-counts", HOUR_COUNTS, _period(), BY_HOUR)
+        self._rows = table("processed", PROCESSED, F.concat(_period(), filled), HOURLY_KEY)
 
     @property
     def version(self) -> int:
@@ -74,77 +77,88 @@ class RefreshableProcessedTable:
         counts nothing twice.
         """
         clean = clean_weather(weather)
-        fingerprint, changes, weather_digests = side_by_side(
-            self._spark,
-            [
-                lambda: content_fingerprint(readings),
-                lambda: materialize(hourly.totals(clean_readings(readings), HOURLY_KEY)),
-                lambda: _digest_per_period(clean),
-            ],
-        )
-        delivery = Delivery(fingerprint)
-        if self._rows.has_applied(delivery) and self._rows.notes["weather"] == weather_digests:
-            return
-        self._add_to_totals(changes, delivery)
-
-        recomputed, medians = side_by_side(
-            self._spark,
-            [
-                lambda: materialize(self._affected_rows(changes)),
-                lambda: materialize(weighted_medians(self._hour_counts.read(), clean)),
-            ],
-        )
-        notes = {"medians": medians.first().asDict(), "weather": weather_digests}
-        stale = self._stale_partitions(recomputed, notes)
-        rows = _upserted(self._rows.read(stale), recomputed, self.version + 1)
-        complete = features.with_weather_features(fill_weather(rows, clean, medians))
-        self._rows.replace(stale, complete, delivery, notes)
+        with WorkingTables() as work:
+            fingerprint, changes, digests = side_by_side(
+                self._spark,
+                [
+                    lambda: content_fingerprint(readings),
+                    lambda: work.store(hourly.totals(clean_readings(readings), HOURLY_KEY)),
+                    lambda: _digest_per_period(clean),
+                ],
+            )
+            delivery = Delivery(fingerprint)
+            if self._rows.has_applied(delivery) and self._rows.notes["weather"] == digests:
+                return
+            self._add_to_totals(changes, delivery)
+
+            recomputed, medians = side_by_side(
+                self._spark,
+                [
+                    lambda: work.store(self._affected_rows(changes, work)),
+                    lambda: work.store(weighted_medians(self._hour_counts.read(), clean)),
+                ],
+            )
+            notes = {"medians": medians.first().asDict(), "weather": digests}
+            standing = self._rows.matching(fill_weather(recomputed, clean, medians), HOURLY_KEY)
+            changed = _differing(standing, recomputed, self.version + 1)
+            stale = self._stale_partitions(notes)
+            others = self._rows.read(stale).join(changed, list(HOURLY_KEY), "left_anti")
+            rows = fill_weather(changed.union(others.select(*changed.columns)), clean, medians)
+            self._rows.replace(stale, features.with_weather_features(rows), delivery, notes)
 
     def _add_to_totals(self, changes: DataFrame, delivery: Delivery) -> None:
-        """Add a delivery once, and count the rows of its months anew."""
-        self._totals.merge(changes, partial(hourly.add_totals, key=HOURLY_KEY), delivery)
-        periods = self._totals.partitions_of(changes)
-        hours = self._totals.read(periods).withColumn("period", _period())
-
-        def recount(table: VersionedTable, *key: str) -> None:
-            table.replace(periods, hours.groupBy(*key).agg(F.count("*").alias("n_rows")))
-
-        side_by_side(
-            self._spark,
-            [
-                partial(recount, self._station_counts, "location_id", "period"),
-                partial(recount, self._hour_counts, "date", "hour"),
-            ],
+        """Add a delivery once, and add the hourly rows that it was first to bring to the counts."""
+
+        def summed(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+            both = stored.unionByName(arriving, allowMissingColumns=True)
+            return both.groupBy(*HOURLY_KEY).agg(
+                *(F.sum(name).alias(name) for name in ("pm25_sum", "n_readings")),
+                F.coalesce(F.max("first_delivery"), F.lit(delivery.sender)).alias("first_delivery"),
+            )
+
+        def count(table: VersionedTable, key: Sequence[str]) -> None:
+            def added(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+                return stored.unionByName(arriving).groupBy(*key).agg(F.sum("n_rows").alias("n_rows"))
+
+            table.merge(new_hours.groupBy(*key).agg(F.count("*").alias("n_rows")), added, delivery)
+
+        self._totals.merge(changes, summed, delivery)
+        new_hours = (
+            self._totals.matching(changes, HOURLY_KEY)
+            .where(F.col("first_delivery") == delivery.sender)
+            .withColumn("period", _period())
         )
+        counts = [(self._station_counts, BY_STATION), (self._hour_counts, BY_HOUR)]
+        side_by_side(self._spark, [partial(count, *each) for each in counts])
 
-    def _affected_rows(self, changes: DataFrame) -> DataFrame:
+    def _affected_rows(self, changes: DataFrame, work: WorkingTables) -> DataFrame:
         """The processed rows, less weather, whose windows can reach a changed hour."""
         if self._totals.version == 1:
             rows = series.series_of_hours(hourly.with_mean(changes))
         else:
-            around = series.series_of_hours(self._hours_around(changes))
+            context = work.store(_context_periods(self._station_counts.read(), changes))
+            around = series.series_of_hours(work.store(self._hours_in(context)))
             rows = around.where(F.col("target_clock") >= F.col("first_change"))
         return features.with_calendar(rows.where(features.is_processed())).select(*OWN_COLUMNS)
 
-    def _hours_around(self, changes: DataFrame) -> DataFrame:
+    def _hours_in(self, context: DataFrame) -> DataFrame:
         """The stored hourly means near the changes, each with its station's `first_change`."""
-        context = materialize(_context_periods(self._station_counts.read(), changes))
         periods = [row.period for row in context.select("period").distinct().collect()]
         nearby = self._totals.read(periods).withColumn("period", _period())
-        return hourly.with_mean(nearby.join(context, ["location_id", "period"]))
+        means = hourly.with_mean(nearby.join(context, list(BY_STATION)))
+        return means.select(*HOURLY_KEY, "pm25", "first_change")
 
-    def _stale_partitions(self, recomputed: DataFrame, notes: dict) -> list[str]:
-        """The stored partitions with recomputed rows, revised weather or outdated medians."""
+    def _stale_partitions(self, notes: dict) -> list[str]:
+        """The stored partitions with revised weather or outdated medians."""
         if not self._rows.partitions:
             return []
         earlier = self._rows.notes
         revised = {period for period, _ in earlier["weather"].items() ^ notes["weather"].items()}
-        periods = revised.union(self._totals.partitions_of(recomputed))
         refill = earlier["medians"] != notes["medians"]
         return [
             name
             for name in self._rows.partitions
-            if name.removesuffix(FILLED) in periods or (refill and name.endswith(FILLED))
+            if name.removesuffix(FILLED) in revised or (refill and name.endswith(FILLED))
         ]
 
 
@@ -175,15 +189,10 @@ def _context_periods(station_counts: DataFrame, changes: DataFrame) -> DataFrame
     )
 
 
-def _upserted(stored: DataFrame, recomputed: DataFrame, version: int) -> DataFrame:
-    """Recomputed rows in place of stored ones; a key keeps the version in which it was added."""
+def _differing(stored: DataFrame, recomputed: DataFrame, version: int) -> DataFrame:
+    """The recomputed rows that are new or changed; a key keeps the version that added it."""
     key = list(HOURLY_KEY)
     values = F.struct(*(name for name in OWN_COLUMNS if name not in key))
-    both = stored.select(*key, values.alias("old"), "added_in").join(
-        recomputed.select(*key, values.alias("new")), key, "full"
-    )
-    return both.select(
-        *key,
-        F.coalesce("new", "old").alias("values"),
-        F.coalesce("added_in", F.lit(version)).alias("added_in"),
-    ).select(*key, "values.*", "added_in")
+    both = recomputed.join(stored.select(*key, values.alias("old"), "added_in"), key, "left")
+    added_in = F.coalesce("added_in", F.lit(version)).alias("added_in")
+    return both.where(~values.eqNullSafe(F.col("old"))).select(*OWN_COLUMNS, added_in)

@@ -25,6 +25,16 @@ class Files:
         """The names of the files and folders directly in a folder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, at which nothing may be yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"Another writer has already created {target}")
+
     def make_folder(self, path: str) -> None:
         """Create the folder and its parents unless they exist."""
         self._system.mkdirs(self._path(path))
@@ -39,14 +49,13 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(f"Another writer has already created {path}")
+        self.move(draft, path)
 
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Reserve a name below `parent` that nobody else uses."""

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from hazemill.operators.measurements import collected_readings
+from hazemill.operators.measurements import collected_readings, relevant_pages
 from hazemill.operators.stations import study_sensors
 from hazemill.sources import pages, schemas
 from hazemill.sources.scratch import cached, materialize
@@ -19,7 +19,7 @@ class CollectStream(MergingJob):
     """Append the study's PM2.5 readings from each new page, and set unusable pages aside.
 
     The station list is read once per start. A page that is delivered again has the same fetch
-    time, so only that one partition has to be searched for it, however late it comes.
+    time, so only the ids of the pages of that time are searched for it, however late it comes.
     """
 
     name = "collect"
@@ -27,12 +27,18 @@ class CollectStream(MergingJob):
     @cached_property
     def readings(self) -> VersionedTable:
         """The readings with the page and position they came from."""
-        return self._table("readings", READINGS, self._by_time("fetched_at"))
+        return self._timed_table("readings", READINGS, time="fetched_at")
 
     @cached_property
     def rejected(self) -> VersionedTable:
         """The unusable pages with their reasons and bodies."""
-        return self._table("rejected-pages", REJECTED, self._by_time("fetched_at"))
+        return self._timed_table("rejected-pages", REJECTED, time="fetched_at")
+
+    @cached_property
+    def seen(self) -> VersionedTable:
+        """The ids of all pages taken in so far."""
+        schema = "page_id bigint, fetched_at timestamp_ntz"
+        return self._timed_table("seen-pages", schema, time="fetched_at")
 
     @cached_property
     def _sensors(self) -> DataFrame:
@@ -40,13 +46,17 @@ class CollectStream(MergingJob):
         return materialize(study_sensors(listings, self.workspace.settings.study))
 
     def source(self) -> DataFrame:
-        return pages.parse_measurement_pages(self._stream("measurement_pages"))
+        return self._stream("measurement_pages")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch) as parsed:
-            readings = collected_readings(parsed, self._sensors, self.workspace.settings.study)
-            self.readings.insert_absent(readings, ["page_id"])
-            self.rejected.insert_absent(pages.unusable_pages(parsed, "measurements"), ["page_id"])
+        if self.seen.has_applied(delivery):
+            return
+        new = batch.join(self.seen.matching(batch, ["page_id"]), "page_id", "left_anti")
+        study = self.workspace.settings.study
+        with cached(relevant_pages(pages.parse_measurement_pages(new), self._sensors)) as parsed:
+            self.readings.upsert(collected_readings(parsed, self._sensors, study), delivery)
+            self.rejected.upsert(pages.unusable_pages(parsed, "measurements"), delivery)
+        self.seen.upsert(new.select("page_id", "fetched_at").distinct(), delivery)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("fetched_at")

@@ -30,7 +30,7 @@ class HourlyAqiStream(MergingJob):
     @cached_property
     def hours(self) -> VersionedTable:
         """The rated hours, with the sums that later readings are added to."""
-        return self._table("hours", f"{MEANS}, aqi int, risk_level int", self._by_time())
+        return self._timed_table("hours", f"{MEANS}, aqi int, risk_level int", HOURLY_KEY)
 
     def source(self) -> DataFrame:
         return clean_readings(self._stream("readings_raw"))
@@ -57,13 +57,13 @@ class WeatherMergeStream(MergingJob):
     @cached_property
     def weather(self) -> VersionedTable:
         """The clean weather so far, kept for readings that are still to come."""
-        by_year = F.year("date")
-        return self._table("weather", f"date date, hour int, {CONDITIONS}", by_year)
+        schema = f"date date, hour int, {CONDITIONS}"
+        return self._table("weather", schema, F.year("date"), WEATHER_KEY, "date")
 
     @cached_property
     def merged(self) -> VersionedTable:
         """The hourly rows; their weather is null until it arrives."""
-        return self._table("merged", f"{MEANS}, {CONDITIONS}", self._by_time())
+        return self._timed_table("merged", f"{MEANS}, {CONDITIONS}", HOURLY_KEY)
 
     def source(self) -> DataFrame:
         readings = clean_readings(self._stream("readings_raw"))
@@ -73,15 +73,16 @@ class WeatherMergeStream(MergingJob):
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
         if self.merged.has_applied(delivery):
             return
-        is_reading = F.col("pm25").isNotNull()
-        with staged(batch) as arrivals:
-            weather = arrivals.where(~is_reading).select(*WEATHER_KEY, *WEATHER_MEASURES, "season")
-            self.weather.upsert(weather.distinct(), WEATHER_KEY, delivery)
-
-            touched = self.merged.partitions_of(arrivals)
-            totals = hourly.totals(arrivals.where(is_reading), HOURLY_KEY)
-            means = _corrected_means(self.merged.read(touched), totals)
-            self.merged.replace(touched, join_weather(means, self.weather.read()), delivery)
+        reduced = batch.groupBy(*HOURLY_KEY, *WEATHER_MEASURES, "season").agg(
+            F.sum("pm25").alias("pm25_sum"), F.count("pm25").alias("n_readings")
+        )
+        with staged(reduced) as arrivals:
+            totals, weather = arrivals.where("n_readings > 0"), arrivals.where("n_readings = 0")
+            self.weather.upsert(weather.dropDuplicates(list(WEATHER_KEY)), delivery)
+            corrected = self.merged.matching(totals, HOURLY_KEY)
+            touched = corrected.union(self.merged.matching(weather, WEATHER_KEY)).distinct()
+            means = _corrected_means(touched, totals)
+            self.merged.upsert(join_weather(means, self.weather.read()), delivery)
 
     def result(self) -> DataFrame:
         return self.merged.read().drop("pm25_sum", "n_readings")

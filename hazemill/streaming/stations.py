@@ -83,7 +83,7 @@ class StationStatusStream(MergingJob):
     def board(self) -> VersionedTable:
         """The board, which grows with the number of stations and not with time."""
         bucket = F.pmod(F.xxhash64("location_id"), F.lit(BOARD_BUCKETS))
-        return self._table("board", BOARD, bucket)
+        return self._table("board", BOARD, bucket, ["location_id"])
 
     def source(self) -> DataFrame:
         return clean_readings(self._stream("readings_raw")).select(*STATION_HOUR_KEY, "pm25")
@@ -104,12 +104,12 @@ class RiskAlertStream(MergingJob):
     @cached_property
     def hours(self) -> VersionedTable:
         """The totals of all station hours, since a late reading can tip any of them."""
-        return self._table("station-hours", STATION_HOURS, self._by_time())
+        return self._timed_table("station-hours", STATION_HOURS, STATION_HOUR_KEY)
 
     @cached_property
     def alerts(self) -> VersionedTable:
         """The standing alerts."""
-        return self._table("alerts", ALERTS, self._by_time())
+        return self._timed_table("alerts", ALERTS, ALERT_KEY)
 
     def source(self) -> DataFrame:
         return clean_readings(self._stream("readings_raw")).select(*STATION_HOUR_KEY, "pm25")
@@ -123,5 +123,6 @@ class RiskAlertStream(MergingJob):
         return self.alerts.read()
 
     def _reassessed(self, standing: DataFrame, days: DataFrame) -> DataFrame:
-        hours = self.hours.read(self.hours.partitions_of(days)).join(days, ALERT_KEY, "left_semi")
-        return standing.join(days, ALERT_KEY, "left_anti").unionByName(daily_alerts(hours))
+        alerts = daily_alerts(self.hours.matching(days, ALERT_KEY))
+        either = alerts.join(standing.select(*ALERT_KEY), ALERT_KEY, "full")
+        return either.withColumn("withdrawn", F.col("n_hours").isNull())

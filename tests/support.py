@@ -27,6 +27,8 @@ SMALL_FOREST = ForestSettings(trees=7, max_depth=6)
 
 def data_dir(scale: str) -> str:
     """The folder of the shared test tables at a scale such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -90,6 +92,11 @@ def land(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> None:
     (folder / name).rename(target / name)
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, whether current or superseded."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 def shared_table(name: str, scale: str = "sf0.001") -> pa.Table:
     """One of the shared test tables."""
     return pq.read_table(Path(data_dir(scale), f"{name}.parquet"))

@@ -21,6 +21,7 @@ from tests.support import (
     frame,
     land,
     reading,
+    rows_on_disk,
     stated_result,
     stop_before_publishing,
     workspace_for,
@@ -31,7 +32,7 @@ SCHEMA = "id int, value string"
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: VersionedTable(spark, str(tmp_path), SCHEMA, F.col("id") % 3)
+    return lambda: VersionedTable(spark, str(tmp_path), SCHEMA, F.col("id") % 3, ["id"], "id")
 
 
 def content(rows) -> list[tuple]:
@@ -42,46 +43,62 @@ def partitions_written(root: Path, version: int) -> set[str]:
     return {path.name.removeprefix("part=") for path in root.glob(f"v{version}-*/part=*")}
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, open_table):
-    open_table().upsert(frame(spark, SCHEMA, [(0, "a"), (1, "b"), (4, "c")]), ["id"])
-    open_table().upsert(frame(spark, SCHEMA, [(1, None), (7, "d")]), ["id"])
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path, open_table):
+    open_table().upsert(frame(spark, SCHEMA, [(0, "a"), (1, "b"), (4, "c")]))
+    open_table().upsert(frame(spark, SCHEMA, [(1, None), (7, "d")]))
     stored = read_versioned(spark, str(tmp_path))
     assert content(stored) == [(0, "a"), (1, None), (4, "c"), (7, "d")]
-    assert partitions_written(tmp_path, 2) == {"1"}
+    assert rows_on_disk(tmp_path) == 5
 
 
 def test_a_delivery_is_applied_once(spark, open_table):
+    def appended(stored, new):
+        both = new.join(stored.toDF("id", "old"), "id", "left")
+        return both.select("id", F.concat_ws(" ", "old", "value").alias("value"))
+
     for number in (0, 0, 1, 0):
-        rows = frame(spark, SCHEMA, [(1, f"batch {number}")])
-        open_table().merge(rows, lambda stored, new: stored.union(new), Delivery("feed", number))
-    assert content(open_table().read()) == [(1, "batch 0"), (1, "batch 1")]
+        open_table().merge(frame(spark, SCHEMA, [(1, str(number))]), appended, Delivery("feed", number))
+    assert content(open_table().read()) == [(1, "0 1")]
+
+
+def test_small_changes_are_folded_without_touching_the_bulk(spark, tmp_path, open_table, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 3)
+    open_table().upsert(spark.range(0, 9000, 3).withColumn("value", F.md5(F.expr("string(id)"))))
+    expected = dict(content(open_table().read()))
+    changes = [(0, "a"), (3, None), (0, "b"), (6, None), (6, "back"), (9000, "new"), (9000, None)]
+    for key, value in changes:
+        change = frame(spark, f"{SCHEMA}, withdrawn boolean", [(key, value, value is None)])
+        open_table().upsert(change)
+        expected[key] = value
+    assert dict(content(open_table().read())) == {k: v for k, v in expected.items() if v}
+    folders = CommitLog(spark, str(tmp_path)).entry["partitions"]["0"]
+    assert folders[0].startswith("v1-") and len(folders) <= 4
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, open_table):
-    open_table().upsert(frame(spark, SCHEMA, [(1, "a")]), ["id"])
+    open_table().upsert(frame(spark, SCHEMA, [(1, "a")]))
     failing = spark.range(5).withColumn("value", F.raise_error("lost").cast("string"))
     with pytest.raises(PySparkException, match="lost"):
-        open_table().upsert(failing, ["id"])
+        open_table().upsert(failing)
     assert content(open_table().read()) == [(1, "a")]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, open_table):
     first, second = open_table(), open_table()
-    first.upsert(frame(spark, SCHEMA, [(1, "first")]), ["id"])
+    first.upsert(frame(spark, SCHEMA, [(1, "first")]))
     with pytest.raises(FileExistsError):
-        second.upsert(frame(spark, SCHEMA, [(2, "second")]), ["id"])
+        second.upsert(frame(spark, SCHEMA, [(2, "second")]))
     assert content(open_table().read()) == [(1, "first")]
 
 
 def test_a_writer_tidies_up_only_after_itself(spark, tmp_path, open_table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
     monkeypatch.setattr(versioned, "VERSIONS_KEPT_FOR_READERS", 1)
-    open_table().insert_absent(frame(spark, SCHEMA, [(0, "new")]), ["id"])
+    open_table().upsert(frame(spark, SCHEMA, [(0, "earlier run")]))
     table = open_table()
-    for number in range(3, 21, 3):
-        table.insert_absent(frame(spark, SCHEMA, [(0, "again"), (number, "new")]), ["id"])
-    assert content(open_table().read()) == [(number, "new") for number in range(0, 21, 3)]
-    assert sorted(path.name[:2] for path in tmp_path.glob("v*")) == ["v1", "v5", "v6", "v7"]
+    for number in range(5):
+        table.replace(table.partitions, frame(spark, SCHEMA, [(number, "new")]))
+    assert content(open_table().read()) == [(4, "new")]
+    assert sorted(path.name[:2] for path in tmp_path.glob("v*")) == ["v1", "v5", "v6"]
 
 
 def test_the_latest_commit_is_found_in_a_history_of_any_length(spark, tmp_path):

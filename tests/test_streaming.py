@@ -102,6 +102,18 @@ def test_the_grain_of_stored_tables_cannot_be_changed(workspace, landing):
         HourlyAqiStream(workspace).catch_up()
 
 
+def test_tables_are_not_continued_under_a_new_checkpoint(workspace, landing):
+    land(landing, "readings_raw", [reading()])
+    HourlyAqiStream(workspace).catch_up()
+    checkpoint = Path(HourlyAqiStream(workspace).folder, "checkpoint")
+    mislaid = checkpoint.rename(checkpoint.with_name("mislaid"))
+    land(landing, "readings_raw", [reading(1)])
+    with pytest.raises(SettingsError, match="another checkpoint"):
+        HourlyAqiStream(workspace).catch_up()
+    mislaid.rename(checkpoint)
+    assert HourlyAqiStream(workspace).catch_up().count() == 2
+
+
 def test_weather_alone_completes_rows_stored_earlier(workspace, landing):
     tables = awkward.tables()
     land(landing, "readings_raw", tables["readings_raw"])
