@@ -1,5 +1,7 @@
 """Parsing landed HTTP answers whose bodies should be JSON objects."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from hazemill.sources import schemas
 
 HTTP_OK = 200
 
+# A field name that no page can have, so that every field of a page is either declared or ignored.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unparsed",
@@ -22,23 +27,16 @@ def _parse_pages(pages: DataFrame, body_schema: str) -> DataFrame:
 
     `from_json` stops after the first value and ignores any text behind it. To notice such text
     in the same pass, the body is parsed as the first of two array elements. It is exactly one
-    object only if the parser then arrives at the second, which states the body's length.
+    object only if the parser then arrives at the second, which holds the end mark.
     """
     body = F.col("body")
-    length = F.octet_length(body)
-    framed = F.concat(
-        F.lit('{"values":['), body, F.lit(',{"body_length":'), length.cast("string"), F.lit("}]}")
-    )
-    frame_schema = f"values array<struct<{body_schema}, body_length int>>, unparsed string"
+    framed = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    frame_schema = f"values array<struct<{body_schema}, {_END_MARK} boolean>>, unparsed string"
     succeeded = F.col("status").eqNullSafe(HTTP_OK)
     parsed = F.from_json(F.when(succeeded, framed), frame_schema, _STRICT_JSON)
 
     values = F.col("parsed.values")
-    well_formed = (
-        F.col("parsed.unparsed").isNull()
-        & (F.array_size(values) == 2)
-        & (F.get(values, 1)["body_length"] == length)
-    )
+    well_formed = F.col("parsed.unparsed").isNull() & F.get(values, 1)[_END_MARK]
     payload = F.when(well_formed, F.get(values, 0))
     reason = (
         F.when(~succeeded, "http_error")

@@ -29,6 +29,10 @@ from tests.support import (
 PAGE_REASONS = {
     '{"results":[{"value":1}]}': None,
     '{"body_length":1,"values":[]}': None,
+    '{"results":[{"value":1}],"body_length":"12 kB"}': None,
+    '{"results":[{"value":1}],"body_length":12.5}': None,
+    '{"results":[{"value":1}],"body_length":3000000000}': None,
+    '{},{}],"other":[1': "bad_json",
     '{"results":[{"value":1},{"val': "bad_json",
     '{"results":[{"value":1.2.3},{"value":2}]}': "bad_json",
     '{"results":[{"value":NaN}]}': "bad_json",
