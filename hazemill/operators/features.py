@@ -9,11 +9,11 @@ from hazemill.columns import FEATURES, KEY_AND_FEATURES, PROCESSED_COLUMNS, READ
 from hazemill.errors import require_columns
 from hazemill.functions import calendar
 from hazemill.functions.numeric import all_of, is_finite
-from hazemill.operators.hourly import with_published_risk, with_risk
-from hazemill.operators.series import series_of_readings
-from hazemill.operators.weather import clean_weather, merge_weather, with_season_code
+from hazemill.operators.cleaning import clean_readings
+from hazemill.operators.hourly import hourly_mean, with_published_risk, with_risk
+from hazemill.operators.series import series_of_hours, series_of_readings
+from hazemill.operators.weather import clean_weather, exact_medians, fill_weather, with_season_code
 from hazemill.settings import Corrections
-from hazemill.sources.scratch import materialize
 
 
 def with_calendar(hourly: DataFrame) -> DataFrame:
@@ -34,14 +34,25 @@ def with_weather_features(merged: DataFrame) -> DataFrame:
     return with_season_code(merged).withColumn("temp_humidity", mugginess)
 
 
+def corrected_means(readings: DataFrame, corrections: Corrections = Corrections()) -> DataFrame:
+    """The hourly means of raw readings."""
+    if corrections.drop_repeats:
+        readings = readings.select(*READING_COLUMNS).distinct()
+    return hourly_mean(clean_readings(readings)).drop("n_readings")
+
+
 def hourly_features(
     readings: DataFrame, weather: DataFrame, corrections: Corrections = Corrections()
 ) -> DataFrame:
     """Every hourly row with all features and targets, before incomplete rows are cut."""
-    if corrections.drop_repeats:
-        readings = materialize(readings.select(*READING_COLUMNS).distinct())
+    return features_of_means(corrected_means(readings, corrections), weather, corrections)
+
+
+def features_of_means(means: DataFrame, weather: DataFrame, corrections: Corrections) -> DataFrame:
+    """Like `hourly_features`, from `corrected_means`."""
     rate = with_published_risk if corrections.published_index else with_risk
-    merged = merge_weather(series_of_readings(readings, rate=rate), clean_weather(weather))
+    clean = clean_weather(weather)
+    merged = fill_weather(series_of_hours(means, rate=rate), clean, exact_medians(means, clean))
     rows = with_weather_features(with_calendar(merged))
     if corrections.season_from_month:
         rows = rows.withColumn("season_encoded", calendar.season_of_month(F.col("month")))

@@ -3,10 +3,10 @@
 Distances are counted in rows, so a missing hour makes a lag reach further back.
 `hazemill.operators.timeline` has the variant that counts elapsed hours.
 
-No window partition grows with the data. Rows are first counted per station. An ordinary station
-is shuffled once, and averaged and windowed where it lands. A busy station is averaged before the
-shuffle and cut into slices of bounded length, each padded with the neighbouring rows that its
-windows reach. Both routes give the same values to the last bit.
+No window partition grows with the data. Readings are averaged before any shuffle, which flattens a
+station of many sensors. The hourly rows are then counted per station and period, and a station is
+cut between periods into slices of bounded length, each padded with the neighbouring periods that
+its windows reach. An ordinary station is one slice. The cuts change no bit of any value.
 """
 
 from collections.abc import Callable
@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.columns import FORECAST_HORIZON, LAGS, ROLLING_MEANS, STATION_HOUR_KEY
-from hazemill.functions.numeric import NANOS_PER_UNIT, holds, to_nanos
+from hazemill.columns import FORECAST_HORIZON, LAGS, ROLLING_MEANS
+from hazemill.functions.numeric import NANOS_PER_UNIT, to_nanos
 from hazemill.functions.timestamps import clock_hour
 from hazemill.operators.cleaning import clean_readings
 from hazemill.operators.hourly import hourly_mean, with_risk
@@ -23,83 +23,58 @@ from hazemill.operators.hourly import hourly_mean, with_risk
 SERIES_ORDER = ("date", "hour", "location", "latitude", "longitude")
 ROWS_BEHIND = max(*LAGS.values(), *ROLLING_MEANS.values())
 SLICE_ROWS = 100_000
-MAX_LISTED_STATIONS = 1_000
+PERIOD_HOURS = 6
 
 
-def series_of_readings(
-    readings: DataFrame,
+def series_of_readings(readings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Clean and average raw readings, and go on as `series_of_hours`."""
+    return series_of_hours(hourly_mean(clean_readings(readings)), slice_rows)
+
+
+def series_of_hours(
+    hourly: DataFrame,
     slice_rows: int = SLICE_ROWS,
     rate: Callable[[DataFrame], DataFrame] = with_risk,
 ) -> DataFrame:
-    """Clean, average and `rate` raw readings, and give every hourly row its history and target.
+    """`rate` hourly means, and give every row its history and target.
 
     `previous_clock` is the `clock_hour` of the row before, and `target_clock` that of the row
     which `next_day_aqi` was taken from.
     """
-    clean, busy = clean_readings(readings), _busy_stations(readings, slice_rows)
-    return _series(clean, lambda rows: rate(hourly_mean(rows)), busy, slice_rows)
-
-
-def series_of_hours(hourly: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Like `series_of_readings`, for rows that are already hourly means."""
-    return _series(hourly, with_risk, _busy_stations(hourly, slice_rows), slice_rows)
-
-
-def _busy_stations(rows: DataFrame, slice_rows: int) -> Column | None:
-    """A test for the stations with more rows than a slice holds, or None if there are none.
-
-    If they are too many to list, every station is treated as busy.
-    """
-    counts = rows.groupBy("location_id").count()
-    busy = counts.where(F.col("count") > slice_rows).take(MAX_LISTED_STATIONS + 1)
-    if len(busy) > MAX_LISTED_STATIONS:
-        return F.col("location_id").isNotNull()
-    return F.col("location_id").isin([row.location_id for row in busy]) if busy else None
-
-
-def _series(
-    rows: DataFrame,
-    to_rated_hours: Callable[[DataFrame], DataFrame],
-    busy: Column | None,
-    slice_rows: int,
-) -> DataFrame:
-    ordinary = rows if busy is None else rows.where(~holds(busy))
-    whole = _with_history(to_rated_hours(ordinary.repartition("location_id")), "location_id")
-    if busy is None:
-        return whole
-    slices = _padded_slices(to_rated_hours(rows.where(busy)), slice_rows)
-    sliced = _with_history(slices, "location_id", "slice").where(~F.col("is_padding"))
-    return whole.unionByName(sliced.select(*whole.columns))
+    period = F.floor(clock_hour(F.col("date"), F.col("hour")) / PERIOD_HOURS)
+    timed = hourly.withColumn("period", period)
+    own, first, last = map(F.zeroifnull, ("own_slice", "first_slice", "last_slice"))
+    padded = (
+        timed.join(_slices(timed, slice_rows), ["location_id", "period"], "left")
+        .withColumn("slice", F.explode(F.sequence(first, last)))
+        .select(*hourly.columns, "slice", (F.col("slice") == own).alias("is_own"))
+    )
+    return _with_history(rate(padded), "location_id", "slice").where("is_own").drop("slice", "is_own")
 
 
-def _padded_slices(hourly: DataFrame, slice_rows: int) -> DataFrame:
-    """Put each row into its own `slice`, and as padding into the slices whose windows reach it.
+def _slices(timed: DataFrame, slice_rows: int) -> DataFrame:
+    """The periods that concern more than slice 0, with their own slice and those they pad.
 
-    A row's position is the number of rows in its station's earlier hours plus its place within
-    the hour. So only one count per clock hour is ever ordered by station.
+    A period counts for at most one slice, so even a crowded one pads only a few. Counting `pm25`
+    keeps the shuffle below identical to that of the rows themselves, which are thus read once.
     """
-    earlier_hours = (
-        Window.partitionBy("location_id")
-        .orderBy("date", "hour")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows_before = F.coalesce(F.sum("n_rows").over(earlier_hours), F.lit(0))
-    hour_starts = (
-        hourly.groupBy(*STATION_HOUR_KEY)
-        .agg(F.count("pm25").alias("n_rows"))
-        .select(*STATION_HOUR_KEY, rows_before.alias("rows_before"))
-    )
-    place = F.row_number().over(Window.partitionBy(*STATION_HOUR_KEY).orderBy(*SERIES_ORDER))
+    in_order = Window.partitionBy("location_id").orderBy("period")
+    end = F.sum("n_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start = F.col("end") - F.col("n_rows")
 
-    def slice_at(shift: int) -> Column:
-        return F.floor(F.greatest(F.col("position") + shift, F.lit(0)) / slice_rows)
+    def slice_at(position: Column) -> Column:
+        return F.floor(position / slice_rows).cast("int")
 
-    reached = F.sequence(slice_at(-FORECAST_HORIZON), slice_at(ROWS_BEHIND))
+    by_periods = F.lag("own_slice", FORECAST_HORIZON, 0).over(in_order)
     return (
-        hourly.join(hour_starts, list(STATION_HOUR_KEY))
-        .withColumn("position", F.col("rows_before") + place - 1)
-        .withColumn("slice", F.explode(reached))
-        .select(*hourly.columns, "slice", (F.col("slice") != slice_at(0)).alias("is_padding"))
+        timed.groupBy("location_id", "period")
+        .agg(F.least(F.count("pm25"), F.lit(slice_rows)).alias("n_rows"))
+        .withColumn("end", end)
+        .withColumn("own_slice", slice_at(start))
+        .withColumn("first_slice", F.greatest(by_periods, slice_at(start - FORECAST_HORIZON) - 1))
+        .withColumn("last_slice", slice_at(F.col("end") - 1 + ROWS_BEHIND))
+        .where("last_slice > 0")
+        .drop("n_rows", "end")
     )
 
 

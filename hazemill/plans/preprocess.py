@@ -1,6 +1,7 @@
 """Stage 2: from raw readings and weather to the processed hourly table."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from hazemill.columns import PROCESSED_COLUMNS, WEATHER_MEASURES
 from hazemill.functions.numeric import all_of
 from hazemill.operators import quality
 from hazemill.operators.cleaning import reading_tests
-from hazemill.operators.features import hourly_features, is_processed
+from hazemill.operators.features import corrected_means, features_of_means, is_processed
 from hazemill.operators.weather import is_clean_weather, with_time_columns
 from hazemill.plans.workspace import Output, Stage, Workspace
 from hazemill.session import side_by_side
+from hazemill.sources.scratch import staged
+
+ROW_TABLES = ("processed", "pending", "warm_up")
 
 
 def _ranges(columns: Sequence[str], among: Column) -> dict[str, Column]:
@@ -44,21 +48,24 @@ def _preprocess(readings: DataFrame, workspace: Workspace, output: Output) -> No
             .when(F.col("next_day_aqi").isNull(), "pending")
             .otherwise("warm_up")
         )
-        seen = Observation()
-        rows = hourly_features(readings, weather, corrections).observe(seen, *_named(figures))
-        names = ["processed", "pending", "warm_up"]
-        output.write_split(rows.select(*PROCESSED_COLUMNS), table, names)
-        output.report["hourly"] = seen.get
-
-    def report_readings() -> None:
-        figures = quality.reading_stages() | _ranges(["pm25"], all_of(reading_tests().values()))
-        output.report["readings"] = readings.agg(*_named(figures)).first().asDict()
+        cleaning = quality.reading_stages() | _ranges(["pm25"], all_of(reading_tests().values()))
+        raw, hourly = Observation(), Observation()
+        with staged(corrected_means(readings.observe(raw, *_named(cleaning)), corrections)) as means:
+            rows = features_of_means(means, weather, corrections).observe(hourly, *_named(figures))
+            output.write_split(rows.select(*PROCESSED_COLUMNS), table, ROW_TABLES)
+        output.report.update(readings=raw.get, hourly=hourly.get)
 
     def report_weather() -> None:
         figures = quality.weather_stages() | _ranges(WEATHER_MEASURES, is_clean_weather())
         output.report["weather"] = with_time_columns(weather).agg(*_named(figures)).first().asDict()
 
-    side_by_side(output.spark, [write_tables, report_readings, report_weather])
+    side_by_side(output.spark, [write_tables, report_weather])
+    all_rows = reduce(DataFrame.union, map(output.read, ROW_TABLES))
+    summaries = {
+        "feature_completeness": quality.feature_completeness(all_rows),
+        "profile": quality.profile(output.read("processed")),
+    }
+    side_by_side(output.spark, [partial(output.write, *named) for named in summaries.items()])
 
 
 def preprocess_archive(workspace: Workspace, output: Output) -> None:
@@ -66,13 +73,14 @@ def preprocess_archive(workspace: Workspace, output: Output) -> None:
 
     The hourly rows that are cut from `processed` are kept too: `pending` holds each station's
     newest ones, whose outcome is not known yet, and `warm_up` its first ones.
+    `feature_completeness` and `profile` summarise the columns.
     """
     _preprocess(workspace.input("readings_raw"), workspace, output)
 
 
 def preprocess_collected(workspace: Workspace, output: Output) -> None:
     """Write the processed table from the readings that the collect stage wrote."""
-    _preprocess(workspace.output_of("collect").read("readings"), workspace, output)
+    _preprocess(workspace.output_of("collect").read("deliveries"), workspace, output)
 
 
 def stored_processed(workspace: Workspace) -> DataFrame:

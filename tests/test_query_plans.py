@@ -4,8 +4,17 @@ import re
 
 import pytest
 
+from hazemill.operators import series
+from hazemill.operators.measurements import collected_readings
+from hazemill.operators.stations import study_sensors
+from hazemill.plans.preprocess import PREPROCESS
+from hazemill.plans.workspace import Workspace
 from hazemill.queries import evaluation, exploration, ingest, learning, preparation
-from tests.support import data_dir
+from hazemill.settings import Study
+from hazemill.sources import pages
+from hazemill.sources.scratch import materialize
+from hazemill.sources.tables import read_table
+from tests.support import data_dir, workspace_for
 
 
 @pytest.fixture
@@ -44,10 +53,48 @@ def test_medians_reuse_the_shuffle_of_the_rows_they_fill(final_plan, query):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
-def test_ordinary_stations_are_averaged_and_windowed_with_one_shuffle(final_plan):
-    plan = final_plan(preparation.rolling_means)
-    assert plan.count("Exchange") == 1
-    assert plan.count("Sort [") == 1
+def test_a_sliced_series_reads_its_input_once(final_plan):
+    def sliced(spark, folder):
+        return series.series_of_readings(read_table(spark, folder, "readings_raw"), slice_rows=200)
+
+    assert len(scans_of("readings_raw", final_plan(sliced))) == 1
+
+
+def test_preprocessing_a_busy_station_reads_the_readings_once(spark, tmp_path, monkeypatch):
+    readings = spark.range(series.SLICE_ROWS + 20_000).selectExpr(
+        "concat(date'2024-01-01' + int(id % 300), 'T', 10 + id div 300 % 10, ':00:00Z') datetime",
+        "1L location_id",
+        "string(id div 3000) location",
+        "6.9D latitude",
+        "79.9D longitude",
+        "1L sensor_id",
+        "double(id % 90) pm25",
+    )
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = {
+        "readings_raw": readings.mapInArrow(counted, readings.schema),
+        "weather_raw": read_table(spark, data_dir("sf0.001"), "weather_raw"),
+    }
+    monkeypatch.setattr(Workspace, "input", lambda _, name: tables[name])
+    workspace_for(spark, data_dir("sf0.001"), tmp_path).run(PREPROCESS)
+    assert rows_read.value == readings.count()
+
+
+def test_other_sensors_pages_go_before_the_shuffle_by_page(final_plan):
+    def collected(spark, folder):
+        listings = pages.parse_location_pages(read_table(spark, folder, "location_pages"))
+        landed = pages.parse_measurement_pages(read_table(spark, folder, "measurement_pages"))
+        return collected_readings(landed, materialize(study_sensors(listings, Study())), Study())
+
+    plan = final_plan(collected)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning(page_id") < plan.index("HashJoin [sensor_id")
 
 
 def test_cleaning_reaches_the_scan(final_plan):

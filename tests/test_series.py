@@ -49,10 +49,15 @@ def test_each_correction_changes_only_its_own_rule(spark, corrections, expected)
     assert list(map(tuple, found)) == [expected] * 24
 
 
-def test_all_stations_are_sliced_when_too_many_are_busy(spark, awkward_dir, monkeypatch):
-    readings = read_table(spark, awkward_dir, "readings_raw")
+def test_crowded_periods_and_long_pauses_change_no_bit(spark):
+    chance = random.Random(3)
+    rows = [
+        reading(hours, chance.uniform(1, 99), location=f"Mast {name}")
+        for hours in chance.sample(range(9000), 300)
+        for name in range(chance.choice([1] * 30 + [20, 400]))
+    ]
+    readings = frame(spark, "readings_raw", rows)
     whole = series.series_of_readings(readings)
-    monkeypatch.setattr(series, "MAX_LISTED_STATIONS", 2)
     assert exactly(series.series_of_readings(readings, 50)) == exactly(whole)
 
 
