@@ -32,8 +32,9 @@ def import_csv(workspace: Workspace, output: Output) -> None:
 
 
 def export_csv(workspace: Workspace, output: Output) -> None:
-    """Write the archived readings as CSV files that read back without loss."""
+    """Replace `export-csv/readings` by the archive as CSV files that read back without loss."""
     output.write_csv("readings", workspace.input("readings_raw").select(*READING_COLUMNS))
+    output.hand_out("readings")
 
 
 QUARANTINE_PAGES = Stage(

@@ -26,13 +26,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class Output:
-    """The tables and the report of one run of a stage."""
+    """The tables, the models' files and the report of one run of a stage."""
 
     spark: SparkSession
     folder: str
     basis: str
     tables: dict[str, dict] = field(default_factory=dict)
     report: dict = field(default_factory=dict)
+    model_files: list[str] = field(default_factory=list)
 
     def path(self, name: str) -> str:
         """Where a table or a model of this run is stored."""
@@ -42,6 +43,16 @@ class Output:
         """Whether this run wrote a table of that name, and it is still there."""
         return name in self.tables and files.Files(self.spark, self.folder).exists(self.path(name))
 
+    def is_whole(self) -> bool:
+        """Whether all tables and models of this run are still there."""
+        paths = map(self.path, [*self.tables, *self.model_files])
+        return all(map(files.Files(self.spark, self.folder).exists, paths))
+
+    def save(self, name: str, save: Callable[[SparkSession, str], Sequence[str]]) -> None:
+        """Store a model through its `save`, which returns the paths that loading needs."""
+        paths = save(self.spark, self.path(name))
+        self.model_files += [path.removeprefix(f"{self.folder}/") for path in paths]
+
     def read(self, name: str) -> DataFrame:
         """A stored table with the types it was written with."""
         path = self.path(name)
@@ -62,6 +73,19 @@ class Output:
         csv.write_csv(rows, self.path(name))
         return self._record(name, rows, "csv", name)
 
+    def hand_out(self, name: str) -> None:
+        """Move a finished table to `output_dir/STAGE/NAME`, where other tools always find it.
+
+        What was there goes to `_replaced`, a name that Spark and Hadoop readers skip.
+        """
+        storage = files.Files(self.spark, self.folder)
+        stage_folder, run = self.folder.rsplit("/", 1)
+        fixed = files.join(stage_folder, name)
+        if storage.exists(fixed):
+            storage.move(fixed, files.join(stage_folder, "_replaced", f"{name}-before-{run}"))
+        storage.move(self.path(name), fixed)
+        self.tables[name]["path"] = f"../{name}"
+
     def write_split(self, rows: DataFrame, table: Column, names: Sequence[str]) -> None:
         """Store several tables in one pass; `table` says which of `names` a row belongs to."""
         rows.withColumn("table", table).write.partitionBy("table").parquet(self.path("rows"))
@@ -140,19 +164,20 @@ class Workspace:
         output = Output(self.spark, folder.path, basis)
         logger.info("%s: writing to %s", stage.name, folder.path)
         stage.work(self, output)
-        contents = {"tables": output.tables, "report": output.report}
+        contents = {"tables": output.tables, "report": output.report, "models": output.model_files}
         log.publish({"folder": folder.name, "basis": basis, **contents})
         logger.info("%s: finished %s", stage.name, json.dumps(output.report))
         return output
 
     def _latest(self, stage: str) -> Output | None:
-        """The last published run, unless some of its tables have since been removed."""
+        """The last published run, unless some of its tables or models have since been removed."""
         entry = CommitLog(self.spark, self.folder(stage)).entry
         if entry is None:
             return None
         folder = self.folder(stage, entry["folder"])
-        output = Output(self.spark, folder, entry["basis"], entry["tables"], entry["report"])
-        return output if all(map(output.has, output.tables)) else None
+        contents = entry["tables"], entry["report"], entry.get("models", [])
+        output = Output(self.spark, folder, entry["basis"], *contents)
+        return output if output.is_whole() else None
 
     def _basis(self, stage: Stage) -> str:
         """A digest of all that the stage depends on. Any missing input stops the stage here."""

@@ -45,7 +45,7 @@ class Corrections:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of the random forests, and the seed of their bootstrap, test split and folds.
+    """The shape of the random forests, and the seed of their row draws, test split and folds.
 
     The two `split_features` settings say how many features each split may choose from, in
     MLlib's terms: `all`, `onethird`, `sqrt`, `log2` or a number.
@@ -55,7 +55,7 @@ class ForestSettings:
     max_depth: int = 15
     min_leaf_rows: int = 5
     seed: int = 42
-    regressor_split_features: str = "onethird"
+    regressor_split_features: str = "all"
     classifier_split_features: str = "sqrt"
 
     def __post_init__(self) -> None:
