@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemill.sources.scratch import materialize
+from hazemill.sources.scratch import WorkingTables, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,13 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` is read several times and should be a stored table.
     """
-    steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        steps.append(materialize(_merge_targets(edges, seed=len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
-    if not steps:
+    if edges.isEmpty():
         return _merge_targets(edges, seed=0).limit(0)
-    return reduce(lambda later, earlier: relabel(earlier, later, "component"), reversed(steps))
+    with WorkingTables() as work:
+        steps, spent = [], []
+        while not steps or not edges.isEmpty():
+            steps.append(work.store(_merge_targets(edges, seed=len(steps))))
+            edges = work.store(_contract(edges, steps[-1]))
+            work.release(*spent)
+            spent = [edges]
+        labels = reduce(lambda later, earlier: relabel(earlier, later, "component"), steps[::-1])
+        return materialize(labels)
 
 
 def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:

@@ -22,7 +22,7 @@ from hazemill.functions import geo
 from hazemill.functions.air_quality import SENSITIVE_LEVEL
 from hazemill.operators.components import connected_components, relabel
 from hazemill.operators.locations import MARKER_RADIUS_M
-from hazemill.sources.scratch import materialize
+from hazemill.sources.scratch import WorkingTables, materialize
 
 AXES = "xyz"
 SIDES = ("left", "right")
@@ -116,14 +116,15 @@ def _judge(pairs: DataFrame) -> DataFrame:
 def _settle(doubts: DataFrame, markers: DataFrame) -> DataFrame:
     """The edges `a`-`b` of those doubtful pairs of boxes that do hold two touching markers."""
     links = doubts.select("a", "b").limit(0)
-    for depth in range(1, MAX_DEPTH + 1):
-        if doubts.isEmpty():
-            break
-        for side in SIDES:
-            inside = F.col(f"{side}_box") == F.col(f"{side}.parent")
-            doubts = doubts.join(_summaries(markers, depth, side), inside)
-        judged = materialize(_judge(doubts))
-        found = judged.where("linked").select("a", "b").distinct()
-        links = links.union(found)
-        doubts = judged.join(found, ["a", "b"], "left_anti")
-    return links
+    with WorkingTables() as work:
+        for depth in range(1, MAX_DEPTH + 1):
+            if doubts.isEmpty():
+                break
+            for side in SIDES:
+                inside = F.col(f"{side}_box") == F.col(f"{side}.parent")
+                doubts = doubts.join(_summaries(markers, depth, side), inside)
+            judged = work.store(_judge(doubts))
+            found = judged.where("linked").select("a", "b").distinct()
+            links = links.union(found)
+            doubts = judged.join(found, ["a", "b"], "left_anti")
+        return materialize(links)
