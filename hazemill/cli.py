@@ -85,6 +85,17 @@ def _show(workspace: Workspace, options: argparse.Namespace) -> dict:
     return _summary(output)
 
 
+def _export_table(workspace: Workspace, options: argparse.Namespace) -> dict:
+    """Write a stage's stored table as CSV, in place of its last export."""
+
+    def store(workspace: Workspace, output: Output) -> None:
+        rows = workspace.output_of(options.name).read(options.table)
+        output.write_csv(options.table, csv.with_flat_columns(rows))
+        output.hand_out(options.table)
+
+    return _summary(workspace.run(Stage(f"exports/{options.name}", store)))
+
+
 def _forecast(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Forecast every station's coming day with the saved regressor."""
     return {"rows": predict.update_forecasts(workspace).count()}
@@ -113,7 +124,12 @@ def _query(workspace: Workspace, options: argparse.Namespace) -> dict:
     """Store the result of a named query."""
 
     def store(workspace: Workspace, output: Output) -> None:
-        rows = named_queries()[options.name](workspace.spark, workspace.settings.input_dir)
+        query, settings = named_queries()[options.name], workspace.settings
+        if "study" in inspect.signature(query).parameters:
+            query = partial(query, study=settings.study)
+        elif settings.study != Study():
+            raise SettingsError(f"The query {options.name} takes no centre, radius or dates")
+        rows = query(workspace.spark, settings.input_dir)
         if options.csv:
             output.write_csv(options.name, csv.with_flat_columns(rows))
         else:
@@ -186,10 +202,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--grain", choices=PARTITION_FORMATS, default="month")
 
-    query = add("query", _query)
+    query = add("query", _query, settings=("study",))
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
 
+    export = add("export-table", _export_table)
+    export.add_argument("name", choices=[stage.name for stage in STAGES])
+    export.add_argument("table", help="such as 'processed' of the preprocess stage")
+
     show = add("show", _show)
     show.add_argument("name", choices=[stage.name for stage in STAGES])
     show.add_argument("--preview", metavar="TABLE", help="show a few rows of one table instead")

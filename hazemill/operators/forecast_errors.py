@@ -93,22 +93,29 @@ def residual_histogram(residuals: DataFrame) -> DataFrame:
     )
 
 
+def _lower_edge(index: str) -> Column:
+    return F.floor(F.col(index) / DENSITY_STEP) * DENSITY_STEP
+
+
 def prediction_density(residuals: DataFrame) -> DataFrame:
     """The scatter plot of predicted against actual index, as counts per square of 5 by 5 points.
 
     `actual_low` and `predicted_low` are a square's lower edges. Squares without rows are absent.
     """
-
-    def lower_edge(index: str) -> Column:
-        return F.floor(F.col(index) / DENSITY_STEP) * DENSITY_STEP
-
     return residuals.groupBy(
         MODEL,
-        lower_edge("next_day_aqi").alias("actual_low"),
-        lower_edge("reg_pred").alias("predicted_low"),
+        _lower_edge("next_day_aqi").alias("actual_low"),
+        _lower_edge("reg_pred").alias("predicted_low"),
     ).agg(F.count("*").alias("n_rows"), F.avg("reg_error").alias("mean_error"))
 
 
+def residuals_by_prediction(residuals: DataFrame) -> DataFrame:
+    """The scatter plot of error against predicted index, as counts per square of 5 by 5 points."""
+    predicted, error = _lower_edge("reg_pred"), _lower_edge("reg_error")
+    squares = residuals.groupBy(MODEL, predicted.alias("predicted_low"), error.alias("error_low"))
+    return squares.agg(F.count("*").alias("n_rows"))
+
+
 def error_by_hour(residuals: DataFrame) -> DataFrame:
     """Mean absolute error by the scored row's hour of day, with the rush hours marked."""
     return residuals.groupBy(MODEL, "hour").agg(

@@ -31,6 +31,11 @@ def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_errors.prediction_density(forecast_residuals(spark, data_dir))
 
 
+def residuals_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's errors lean or widen with the index it predicts."""
+    return forecast_errors.residuals_by_prediction(forecast_residuals(spark, data_dir))
+
+
 def error_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons in which each model is most and least accurate."""
     return forecast_errors.error_by_season(forecast_residuals(spark, data_dir))

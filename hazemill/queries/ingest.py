@@ -28,9 +28,9 @@ def flatten_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.current_stations(_location_pages(spark, data_dir))
 
 
-def geo_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_radius(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The listed stations within the study's radius, and how far they are from its centre."""
-    return stations.nearby_stations(flatten_locations(spark, data_dir), Study()).drop("sensor_ids")
+    return stations.nearby_stations(flatten_locations(spark, data_dir), study).drop("sensor_ids")
 
 
 def flatten_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read("quarantine").drop("body")
 
 
-def time_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_range_scan(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The archived readings whose true instant lies in the study period."""
-    return cleaning.within_period(_inputs.raw_readings(spark, data_dir), Study())
+    return cleaning.within_period(_inputs.raw_readings(spark, data_dir), study)
 
 
 def scan_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ def weather_from_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_from_datetime(_inputs.raw_weather(spark, data_dir))
 
 
-def hour_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_spine(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every hour of the study period, showing where usable weather is lacking."""
-    return weather.hour_spine(_inputs.raw_weather(spark, data_dir), Study())
+    return weather.hour_spine(_inputs.raw_weather(spark, data_dir), study)
 
 
 def merge_weather(spark: SparkSession, data_dir: str) -> DataFrame:

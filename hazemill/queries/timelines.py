@@ -12,9 +12,9 @@ def features_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.features_by_time(_inputs.station_hours(spark, data_dir))
 
 
-def dense_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_hourly_series(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Every station on an unbroken hourly axis, so that missing hours become visible rows."""
-    return timeline.dense_series(_inputs.station_hours(spark, data_dir), Study())
+    return timeline.dense_series(_inputs.station_hours(spark, data_dir), study)
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

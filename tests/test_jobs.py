@@ -13,7 +13,7 @@ from hazemill.columns import READING_COLUMNS
 from hazemill.errors import MissingInputError
 from hazemill.plans import end_to_end, explore, intake
 from hazemill.plans.collect import COLLECT
-from hazemill.plans.preprocess import PREPROCESS
+from hazemill.plans.preprocess import PREPROCESS, ROW_TABLES
 from hazemill.settings import Study
 from tests.support import (
     Stopped,
@@ -75,6 +75,9 @@ def test_new_input_replaces_a_finished_output(spark, tmp_path):
         workspace.resume(intake.EXPORT_CSV)
         assert workspace.output_of("export-csv").read("readings").count() == n_files
     assert workspace.run(intake.EXPORT_CSV).read("readings").count() == 2
+    assert len(csv_rows(workspace.folder("export-csv", "readings"))) == 2
+    reader = spark.read.options(header=True, recursiveFileLookup=True)
+    assert reader.csv(workspace.folder("export-csv")).count() == 2
 
 
 def test_a_stage_that_has_lost_a_table_is_not_finished(spark, tmp_path):
@@ -121,7 +124,9 @@ def test_preprocessing_reports_its_counts_and_medians(spark, awkward_dir, tmp_pa
     filled = [row for row in merged if row["weather_missing"]]
     assert reported["without_weather"] == len(filled)
     assert reported["humidity_filled"] == pytest.approx(filled[0]["humidity"])
-    assert sum(output.read(name).count() for name in output.tables) == len(merged)
+    assert sum(output.read(name).count() for name in ROW_TABLES) == len(merged)
+    for table, name in [("feature_completeness",) * 2, ("profile", "processed_profile")]:
+        assert_same_rows(output.read(table), stated_result(name, awkward_dir))
 
 
 def test_weather_without_date_hour_and_season_is_placed_by_its_timestamp(spark, tmp_path):
@@ -146,7 +151,7 @@ def test_quarantines_hold_the_original_input(spark, tmp_path):
     assert_same_rows(imported.read("quarantine"), lines)
 
 
-def test_the_command_line(awkward_dir, tmp_path, capsys):
+def test_the_command_line(spark, awkward_dir, tmp_path, capsys):
     def run(*arguments: str) -> dict:
         assert main([*arguments, "--input", awkward_dir, "--output", str(tmp_path)]) == 0
         return json.loads(capsys.readouterr().out)
@@ -164,7 +169,13 @@ def test_the_command_line(awkward_dir, tmp_path, capsys):
     preprocessed = run("preprocess", "--collected")
     assert preprocessed["report"]["readings"]["readings"] == collected["report"]["readings"]
     assert len(run("show", "collect", "--preview", "readings")["rows"]) == 3
+    for _ in range(2):
+        run("export-table", "preprocess", "pending")
+    pending = spark.read.parquet(preprocessed["tables"]["pending"]).count()
+    assert len(csv_rows(tmp_path / "exports/preprocess/pending")) == pending > 0
 
+    one_day = run("query", "hour_spine", "--first-date", "2024-12-31", "--csv")
+    assert len(csv_rows(one_day["tables"]["hour_spine"])) == 24
     report = csv_rows(run("query", "location_report", "--csv")["tables"]["location_report"])
     assert len(report) == stated_result("location_report", awkward_dir).num_rows
     board = run("stream", "station-status")
