@@ -49,7 +49,8 @@ def series_of_hours(
         .withColumn("slice", F.explode(F.sequence(first, last)))
         .select(*hourly.columns, "slice", (F.col("slice") == own).alias("is_own"))
     )
-    return _with_history(rate(padded), "location_id", "slice").where("is_own").drop("slice", "is_own")
+    with_history = _with_history(rate(padded), "location_id", "slice")
+    return with_history.where("is_own").drop("slice", "is_own")
 
 
 def _slices(timed: DataFrame, slice_rows: int) -> DataFrame:

@@ -50,7 +50,8 @@ def _preprocess(readings: DataFrame, workspace: Workspace, output: Output) -> No
         )
         cleaning = quality.reading_stages() | _ranges(["pm25"], all_of(reading_tests().values()))
         raw, hourly = Observation(), Observation()
-        with staged(corrected_means(readings.observe(raw, *_named(cleaning)), corrections)) as means:
+        observed = readings.observe(raw, *_named(cleaning))
+        with staged(corrected_means(observed, corrections)) as means:
             rows = features_of_means(means, weather, corrections).observe(hourly, *_named(figures))
             output.write_split(rows.select(*PROCESSED_COLUMNS), table, ROW_TABLES)
         output.report.update(readings=raw.get, hourly=hourly.get)

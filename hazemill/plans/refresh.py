@@ -118,7 +118,8 @@ class RefreshableProcessedTable:
 
         def count(table: VersionedTable, key: Sequence[str]) -> None:
             def added(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-                return stored.unionByName(arriving).groupBy(*key).agg(F.sum("n_rows").alias("n_rows"))
+                both = stored.unionByName(arriving)
+                return both.groupBy(*key).agg(F.sum("n_rows").alias("n_rows"))
 
             table.merge(new_hours.groupBy(*key).agg(F.count("*").alias("n_rows")), added, delivery)
 

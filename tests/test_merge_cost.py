@@ -35,7 +35,7 @@ def measurement_pages(hours) -> list[dict]:
     def page(row: dict) -> dict:
         result = {"value": row["pm25"], "period": {"datetimeTo": {"local": row["datetime"]}}}
         number = (row["landed_at"] - START) // timedelta(seconds=1) + row["location_id"]
-        fetch = {"page_id": number, "fetch_id": number, "page_no": 1, "fetched_at": row["landed_at"]}
+        fetch = {"page_id": number, "fetch_id": number, "fetched_at": row["landed_at"]}
         return row | fetch | {"status": 200, "body": json.dumps({"results": [result]})}
 
     return list(map(page, readings(hours)))

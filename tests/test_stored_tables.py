@@ -57,11 +57,12 @@ def test_a_delivery_is_applied_once(spark, open_table):
         return both.select("id", F.concat_ws(" ", "old", "value").alias("value"))
 
     for number in (0, 0, 1, 0):
-        open_table().merge(frame(spark, SCHEMA, [(1, str(number))]), appended, Delivery("feed", number))
+        rows = frame(spark, SCHEMA, [(1, str(number))])
+        open_table().merge(rows, appended, Delivery("feed", number))
     assert content(open_table().read()) == [(1, "0 1")]
 
 
-def test_small_changes_are_folded_without_touching_the_bulk(spark, tmp_path, open_table, monkeypatch):
+def test_folding_small_changes_leaves_the_bulk_alone(spark, tmp_path, open_table, monkeypatch):
     monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 3)
     open_table().upsert(spark.range(0, 9000, 3).withColumn("value", F.md5(F.expr("string(id)"))))
     expected = dict(content(open_table().read()))

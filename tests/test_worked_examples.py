@@ -88,6 +88,7 @@ def test_which_version_of_a_reading_wins(spark, tmp_path):
     )
     table = CurrentReadings(spark, str(tmp_path))
     table.load(frame(spark, "readings_raw", archived))
-    table.merge(frame(spark, "readings_raw", collected).withColumnRenamed("landed_at", "fetched_at"))
+    fetched = frame(spark, "readings_raw", collected)
+    table.merge(fetched.withColumnRenamed("landed_at", "fetched_at"))
     winners = table.read().orderBy("sensor_id").select("location_id", "pm25", "action").collect()
     assert list(map(tuple, winners)) == [winner for _, _, winner in cases]
