@@ -54,7 +54,9 @@ def _preprocess(readings: DataFrame, workspace: Workspace, output: Output) -> No
         with staged(corrected_means(observed, corrections)) as means:
             rows = features_of_means(means, weather, corrections).observe(hourly, *_named(figures))
             output.write_split(rows.select(*PROCESSED_COLUMNS), table, ROW_TABLES)
-        output.report.update(readings=raw.get, hourly=hourly.get)
+            # Adaptive execution discards a stage that yields no rows, and its observation with it.
+            counted = readings.agg(*_named(cleaning)).first().asDict() if means.isEmpty() else None
+        output.report.update(readings=counted or raw.get, hourly=hourly.get)
 
     def report_weather() -> None:
         figures = quality.weather_stages() | _ranges(WEATHER_MEASURES, is_clean_weather())
