@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and reread."""
+    """Apply the stages to the folder's `documents`. Each result is stored and reread."""
     docs = corpus_table(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
     with WorkingTables() as work:
