@@ -2,7 +2,8 @@
 
 A text is reduced to its lower-case letters and single spaces. It gets the language whose model
 needs the fewest bits per character for all of it; a tie goes to the first in alphabetical order.
-It is rejected if even that model needs more bits than texts of its language were seen to need.
+It is rejected if even that model needs more bits than texts of its language were seen to need, or
+if another language fits about as well.
 
 A text without a letter, null included, is `und` with score 0 and is rejected. Rows with a null
 label teach nothing. If nothing was learned, every text is `und`, and those with a letter are not
@@ -46,13 +47,15 @@ VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolea
 class LanguageSettings:
     """`docs_per_language` bounds the labelled sample, and `max_grams` the size of all models.
 
-    At most the share `false_rejections` of the calibration texts of a language is rejected.
+    At most the share `false_rejections` of a language's calibration texts exceeds its limit. A text
+    whose score is below `min_score` is too ambiguous to keep.
     """
 
     order: int = 4
     docs_per_language: int = 5000
     max_grams: int = 1_000_000
     false_rejections: float = 0.002
+    min_score: float = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,7 @@ class LanguageIdentifier:
     order: int
     models: dict[str, KneserNey]
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
+    min_score: float = 0.0
 
     def verdict(self) -> Column:
         """A struct of `lang_pred`, `score`, `cross_entropy` and `rejected` for the column `text`.
@@ -96,14 +100,14 @@ class LanguageIdentifier:
         names = np.array([*self.models, UNDETERMINED], object)
         best = np.where(judged, entropies.argmin(axis=1), len(self.models))
         lowest, evidence = entropies.min(axis=1), np.sqrt(np.maximum(lengths, 1))
-        odds = np.exp2((lowest[:, None] - entropies) * evidence[:, None])
+        posterior = 1 / np.exp2((lowest[:, None] - entropies) * evidence[:, None]).sum(axis=1)
         limit, spread = np.array([self.limits.get(name, (np.inf, 0)) for name in names])[best].T
         too_high = lowest > limit + SPREADS_ALLOWED * spread / evidence
         verdict = {
             "lang_pred": pa.array(names[best], pa.string()),
-            "score": judged / odds.sum(axis=1),
+            "score": judged * posterior,
             "cross_entropy": pa.array(lowest, mask=~judged),
-            "rejected": (lengths == 0) | too_high,
+            "rejected": (lengths == 0) | too_high | (posterior < self.min_score),
         }
         return pa.record_batch(verdict).to_struct_array()
 
@@ -133,7 +137,8 @@ def fit_identifier(
     )
     trial = LanguageIdentifier(settings.order, _models(counts, "n_fitting", settings.order))
     limits = _limits(trial, sample.where("calibrates"), settings.false_rejections)
-    return LanguageIdentifier(settings.order, _models(counts, "n_all", settings.order), limits)
+    models = _models(counts, "n_all", settings.order)
+    return LanguageIdentifier(settings.order, models, limits, settings.min_score)
 
 
 def identify(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
