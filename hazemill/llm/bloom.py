@@ -40,7 +40,9 @@ class BloomFilter:
         return probed.select(*rows.columns, present.alias(name))
 
 
-def filter_of_repeats(rows: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS) -> BloomFilter:
+def filter_of_repeats(
+    rows: DataFrame, key: Sequence[str], max_words: int = MAX_WORDS
+) -> BloomFilter:
     """A filter that holds every key which occurs in more than one row.
 
     It comes from a counting filter with a word per row, spread over the cluster. Summing a lane's

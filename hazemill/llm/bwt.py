@@ -59,7 +59,7 @@ class Shards:
         return cls(np.concatenate(transforms), extended, ranges(starts[:-1], n_strings))
 
     def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The interleave of all rows by `depth` symbols, and each row's prefix shared with the last.
+        """The rows in order of their first `depth` symbols, and neighbours' common prefixes.
 
         It starts as one shard after another. A pass deals the rows out by the symbol before their
         suffix, which makes the interleave right for one more symbol; no suffixes are compared and

@@ -177,7 +177,11 @@ class Gru:
         return Window(embedded, carried, before, gates, recalled, states)
 
     def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        gradient: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log probabilities. With a `gradient` to fill, also that of the states."""
         features = np.ones((*targets.shape, self.hidden_size + 1), states.dtype)

@@ -6,8 +6,8 @@ least one segment intact in any near copy, at a place that the difference in len
 Segments are indexed by line length and segment number, and each line probes those few places.
 Lines that meet are verified inside the task, each only until it finds one earlier partner.
 
-Lines end at a line feed and are ordered by document, then by number. A line goes even if its earlier
-partner goes too. Lines of white space alone always stay. See `documents` for the remaining cases.
+Lines end at a line feed and are ordered by document, then by number. A line goes even if its
+earlier partner goes too. Lines of white space alone always stay. See `documents` for other cases.
 """
 
 from collections.abc import Iterator

@@ -9,7 +9,7 @@ shards trains side by side from the same weights, which are then averaged. Waves
 their number is logarithmic in the corpus, and no result depends on how the input is partitioned.
 
 A null or empty text is the end token alone. Every row is counted and scored, repeated ones too.
-Without training rows all counts are 0 and the network stays untrained. See `documents` for the rest.
+Without training rows all counts are 0 and the network stays untrained. See also `documents`.
 """
 
 from collections.abc import Iterator
@@ -123,7 +123,8 @@ def score_documents(
             SCORED_BYTES,
         )
         base = F.expr("log_counts + found") - F.col("n_tokens") * np.log10(n_tokens + n_words + 1)
-        among_rare = F.expr("rare_log_counts + rare_found") - F.col("n_rare") * np.log10(masses[RARE])
+        rare_total = F.col("n_rare") * np.log10(masses[RARE])
+        among_rare = F.expr("rare_log_counts + rare_found") - rare_total
         return materialize(
             coded.withColumn("n_listed", F.col("n_tokens") - F.size("unlisted"))
             .join(predicted, "row_id")
@@ -167,7 +168,8 @@ def _code(
     symbols = np.append(symbols, np.uint16(RARE))
     for coded in code_texts(batches, _split_tokens, frequent["word"].combine_chunks()):
         unlisted = coded.codes >= len(frequent)
-        own, logs = symbols.take(coded.codes, mode="clip"), log_counts.take(coded.codes, mode="clip")
+        own = symbols.take(coded.codes, mode="clip")
+        logs = log_counts.take(coded.codes, mode="clip")
         own[coded.offsets[1:] - 1] = END
         yield [
             *coded.rows.select(["doc_id", "held_out", "draw"]).columns,
@@ -218,7 +220,7 @@ def _averaged(replicas: DataFrame, count: int) -> DataFrame:
         sizes = group["n_tokens"].to_numpy()
         weights = [np.frombuffer(packed, np.float32) for packed in group["weights"].to_pylist()]
         packed = np.average(weights, axis=0, weights=sizes).astype(np.float32).tobytes()
-        return pa.table({"shard": group["shard"][:1], "n_tokens": [sizes.sum()], "weights": [packed]})
+        return pa.table([group["shard"][:1], [sizes.sum()], [packed]], group.column_names)
 
     while count > 1:
         parent = F.floor(F.col("shard") / AVERAGED_AT_ONCE).cast("int")

@@ -24,10 +24,10 @@ UNKNOWN_PENALTY = 10.0
 def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add `ids` to a stored table of distinct, non-empty `word`s.
 
-    The words are partitioned before they are exploded, so their edges are grouped without a shuffle.
+    Words are partitioned before they are exploded, so their edges are grouped without a shuffle.
     """
     spark = words.sparkSession
-    pieces = broadcast_if_small(materialize(spark.createDataFrame(model.pieces, PIECES).coalesce(1)))
+    pieces = materialize(spark.createDataFrame(model.pieces, PIECES).coalesce(1))
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     unknown_score = pc.min(model.pieces["score"]).as_py() - UNKNOWN_PENALTY
     n_tasks = max(words.count() // WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -49,7 +49,7 @@ def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substr("word", start + 1, end - start))
-        .join(pieces, "piece", "left")
+        .join(broadcast_if_small(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
         .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))

@@ -49,8 +49,8 @@ class PieceModel:
         """By 256 * first byte + second byte, whether a piece or a character can span the two."""
         joinable = np.zeros((256, 256), bool)
         joinable[:, 0x80:0xC0] = True
-        pairs = {pair for text in self.pieces["piece"].to_pylist() for pair in pairwise(text.encode())}
-        for pair in pairs:
+        texts = self.pieces["piece"].to_pylist()
+        for pair in {pair for text in texts for pair in pairwise(text.encode())}:
             joinable[pair] = True
         return joinable.ravel()
 
@@ -61,8 +61,8 @@ def load_piece_model(path: str) -> PieceModel:
     model = SentencePieceProcessor(model_proto=content)
     model_type = _fields(_fields(content).get(TRAINER_FIELD, b"")).get(MODEL_TYPE_FIELD, UNIGRAM)
     first_byte_id = model.piece_to_id("<0x00>")
-    lossless = model.IsByte(first_byte_id) and model.decode(model.encode(FRAGILE_TEXT)) == FRAGILE_TEXT
-    if model_type not in (UNIGRAM, BPE) or not lossless:
+    lossless = model.decode(model.encode(FRAGILE_TEXT)) == FRAGILE_TEXT
+    if not (model_type in (UNIGRAM, BPE) and lossless and model.IsByte(first_byte_id)):
         raise SettingsError(f"{path} is not a lossless unigram or BPE model with byte fallback")
 
     surfaces, ids = [b""] * len(model), {}
@@ -106,7 +106,7 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> tuple[int, list[int], l
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:
-    """The last value of each field of a protocol buffer. The library does not tell a model's type."""
+    """The fields of a protocol buffer, since the library does not tell a model's type."""
     fields, position = {}, 0
 
     def varint() -> int:

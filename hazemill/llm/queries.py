@@ -98,15 +98,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm_scoring.score_documents(corpus_table(spark, data_dir), in_fold(2, folds=7))
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the corpus as a token store, and read each document's place and checksum back."""
-    store = token_store.write_token_store(
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Write the corpus as a token store, and read each document's place and checksum back.
+
+    The files go to the new folder `store`, or else to one that ends with the Spark application.
+    """
+    written = token_store.write_token_store(
         corpus_table(spark, data_dir),
-        scratch_folder(spark, "tokens").path,
+        store or scratch_folder(spark, "tokens").path,
         tokenizer_path(BYTE_TOKENIZER, tokenizer_dir),
         END_ID,
     )
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return written.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ LOOKALIKES = (
     "#<6-7:hex>",
     "<1-5:lower><1-3:digit>",
 )
-PROSE_AFTER_CUE = ("was changed", "is missing", "must be set.", "= None", "and name", "is not known")
+PROSE_AFTER_CUE = ("was changed", "is missing", "must be set.", "= None", "and name", "is unknown")
 
 
 def example_phrase(random: Random) -> tuple[str, str, str]:

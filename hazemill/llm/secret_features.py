@@ -91,7 +91,8 @@ class Tokens:
         is_mark = KINDS[first_bytes] == MARK
         letters = np.bitwise_or.reduceat(SHAPE_BITS.take(self.data), self.starts)
         coarse = np.where(is_mark, first_bytes | 128, letters).astype(np.uint32)
-        shape = coarse | _step(lengths, LENGTH_STEPS) << 8 | _step(self.switches, SWITCH_STEPS) << 12
+        shape = coarse | _step(lengths, LENGTH_STEPS) << 8
+        shape |= _step(self.switches, SWITCH_STEPS) << 12
         word = (SpanHashes(self.data | 0x20).of(self.starts, self.ends) >> 32).astype(np.uint32)
         word += first_bytes | 0x20
         touches = (self.starts == self._before(self.ends)) & ~self.opens_line

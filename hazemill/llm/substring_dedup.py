@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
             copies, rivals = _fold_fragments(passages, anchor_bytes, settings.window_bytes, work)
             crowded = (F.col("n_rivals") > settings.fragments_per_anchor) & F.lit(share < 1)
             spans += [copies, _repeated_windows(rivals.where(~crowded), settings)]
-            passages = rivals.where(crowded).select(*DOCUMENT, F.col("start").alias("origin"), "text")
+            passages = rivals.where(crowded).selectExpr(*DOCUMENT, "start AS origin", "text")
             if passages.isEmpty():
                 break
         repeats = materialize(
