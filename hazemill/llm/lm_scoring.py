@@ -33,6 +33,7 @@ from hazemill.sources.scratch import materialize
 RARE = END + 1
 END_WORD = ""
 WAVE_GROWTH = 4
+MAX_SHARDS = 100_000
 AVERAGED_AT_ONCE = 32
 SCORED_BYTES = 16 << 20
 REPLICA = "shard int, n_tokens long, weights binary"
@@ -60,6 +61,7 @@ class ModelSettings:
     """The network's size (below 65,535 words) and its training.
 
     Tasks hold the counts of up to `frequent_words` words, from which the network takes its own.
+    Shards grow beyond `shard_tokens` when there would be more than `MAX_SHARDS` of them.
     """
 
     network_words: int = 4096
@@ -186,7 +188,7 @@ def _code(
 
 
 def _train(model: Gru, coded: DataFrame, n_tokens: int, settings: ModelSettings) -> Gru:
-    n_shards = -(-n_tokens // settings.shard_tokens)
+    n_shards = min(-(-n_tokens // settings.shard_tokens), MAX_SHARDS)
     first, width, rate = 0, 1, settings.learning_rate
     while first < n_shards:
         width = min(width, n_shards - first)
@@ -207,10 +209,12 @@ def _train(model: Gru, coded: DataFrame, n_tokens: int, settings: ModelSettings)
 def _learn(
     batches: Iterator[pa.RecordBatch], model: Gru, steps: int, rate: float
 ) -> Iterator[Columns]:
-    if shard := list(batches):
-        symbols = np.concatenate([text_bytes(batch["symbols"])[0] for batch in shard]).view("u2")
-        weights = model.trained(symbols, steps, rate).flat
-        yield [shard[0]["shard"][:1], [len(symbols)], [weights.tobytes()]]
+    n_tokens = 0
+    for batch in batches:
+        symbols = text_bytes(batch["symbols"])[0].view("u2")
+        model, n_tokens = model.trained(symbols, steps, rate), n_tokens + len(symbols)
+    if n_tokens:
+        yield [batch["shard"][:1], [n_tokens], [model.flat.tobytes()]]
 
 
 def _averaged(replicas: DataFrame, count: int) -> DataFrame:

@@ -4,6 +4,7 @@ The vocabulary of a corpus grows without bound, so no task can hold it. A bounde
 words covers most occurrences and is looked up in place; only the rare rest goes through a join.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from hazemill.llm.batches import Columns, chunks, map_chunks
 
 PORTION_BYTES = 16 << 20
-HIGHEST_COUNT_TOLD_APART = 100_000
+LEVELS_PER_DOUBLING = 64
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -43,12 +44,15 @@ def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> tuple[pa.Table, DataFrame]:
-    """Split stored counts into at most `limit` rows, most frequent first, and all the others."""
-    level = F.least("count", F.lit(HIGHEST_COUNT_TOLD_APART)).alias("level")
-    lowest, taken = HIGHEST_COUNT_TOLD_APART + 1, 0
-    for count, n_words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+    """Split stored counts into at most `limit` rows, most frequent first, and all the others.
+
+    The cut comes from a histogram of the counts' logarithms, so the vocabulary is never sorted.
+    """
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
+    lowest, taken = math.inf, 0
+    for height, n_words in sorted(counts.groupBy(level).count().collect(), reverse=True):
         if (taken := taken + n_words) <= limit:
-            lowest = count
+            lowest = height
     frequent = counts.where(level >= lowest).toArrow()
     order = [("count", "descending"), ("word", "ascending")]
     return frequent.sort_by(order), counts.where(level < lowest)
