@@ -185,6 +185,7 @@ def _intersect(places: DataFrame, terms: DataFrame, lists: DataFrame, slop: int)
     cells = F.sequence(*(F.floor((expected + shift) / CELL_WORDS) for shift in (-slop, slop)))
     probes = (
         places.select(*DOCUMENT, "phrase", "start")
+        .distinct()
         .join(broadcast_if_small(needed), "phrase")
         .withColumn("cell", F.explode(cells))
     )
