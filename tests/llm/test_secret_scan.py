@@ -84,9 +84,11 @@ def test_the_query_lists_spans_for_odd_rows_too(spark, tmp_path):
     rows = [(1, f'ü token = "{HEX}"'), *odd_rows()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = records(secret_findings(spark, str(tmp_path)))
-    assert sorted(row["spans"] for row in result) == [""] * 14 + ["assign:11:35,hex:11:35"]
+    by_rules = "assign:11:35,hex:11:35"
+    assert sorted(row["spans"] for row in result) == [""] * 14 + [f"{by_rules},tagged:11:35"]
     for row in result:
-        assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
+        listed = by_rules if row["doc_id"] == 1 else ""
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
 
 
 def test_no_rows(spark):
