@@ -8,6 +8,7 @@ leaves the previous outputs in force.
 import hashlib
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -37,7 +38,9 @@ class Output:
 
     def path(self, name: str) -> str:
         """Where a table or a model of this run is stored."""
-        return files.join(self.folder, self.tables.get(name, {}).get("path", name))
+        table = self.tables.get(name, {})
+        folder = posixpath.dirname(self.folder) if table.get("handed_out") else self.folder
+        return files.join(folder, table.get("path", name))
 
     def has(self, name: str) -> bool:
         """Whether this run wrote a table of that name, and it is still there."""
@@ -79,12 +82,12 @@ class Output:
         What was there goes to `_replaced`, a name that Spark and Hadoop readers skip.
         """
         storage = files.Files(self.spark, self.folder)
-        stage_folder, run = self.folder.rsplit("/", 1)
+        stage_folder, run = posixpath.split(self.folder)
         fixed = files.join(stage_folder, name)
         if storage.exists(fixed):
             storage.move(fixed, files.join(stage_folder, "_replaced", f"{name}-before-{run}"))
         storage.move(self.path(name), fixed)
-        self.tables[name]["path"] = f"../{name}"
+        self.tables[name]["handed_out"] = True
 
     def write_split(self, rows: DataFrame, table: Column, names: Sequence[str]) -> None:
         """Store several tables in one pass; `table` says which of `names` a row belongs to."""
