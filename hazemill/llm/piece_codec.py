@@ -4,10 +4,10 @@ Texts are cut into words wherever no piece spans the cut, so words can be segmen
 Each distinct word of the corpus passes through the lattice of `piece_lattice` once. Meanwhile the
 texts wait as compressed blocks of word numbers, which are then filled in with the words' ids.
 
-A null or empty text has no ids. As in the SentencePiece library, U+2581 in a text counts as a space,
-so such a text is the one kind that is not `lossless`. A run of more than `MAX_WORD_BYTES` without
-any possible cut is cut all the same; it decodes exactly, but ids next to those cuts may differ from
-the library's. See `documents` for the remaining cases.
+A null or empty text has no ids. As in the SentencePiece library, U+2581 counts as a space, so a
+text with it is the one kind that is not `lossless`. A run of more than `MAX_WORD_BYTES` without any
+possible cut is cut all the same; it decodes exactly, but ids next to those cuts may differ from the
+library's. See `documents` for the remaining cases.
 """
 
 import zlib
@@ -30,9 +30,10 @@ from hazemill.llm.vocabulary import Splitter, code_texts, count_words, most_freq
 from hazemill.sources.scratch import materialize
 
 MAX_WORD_BYTES = 1024
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
+SHORT_CODES = 192
 BLOCK = (
-    "doc_ids array<long>, checksums array<long>, offsets array<int>, codes binary, "
+    "doc_ids array<long>, checksums array<long>, offsets array<int>, codes array<binary>, "
     "rare array<string>"
 )
 
@@ -71,7 +72,7 @@ def encode(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WO
         adds_space=model.adds_space,
     )
     return map_batches(
-        blocks.drop("rare").join(rare_ids, "block", "left"),
+        blocks.drop("rare").repartition("block").join(rare_ids, "block", "left"),
         fill,
         "doc_id long, ids array<int>, n_tokens long, lossless boolean",
     )
@@ -113,12 +114,11 @@ def _pack_blocks(
     batches: Iterator[pa.RecordBatch], split: Splitter, frequent: pa.Array
 ) -> Iterator[Columns]:
     for coded in code_texts(batches, split, frequent):
-        byte_planes = coded.codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
         yield [
             as_one_row(coded.rows["doc_id"]),
             as_one_row(coded.rows["checksum"]),
             as_one_row(coded.offsets),
-            [pa.compress(byte_planes, "zstd", asbytes=True)],
+            [_packed(coded.codes)],
             as_one_row(coded.rare),
         ]
 
@@ -128,16 +128,36 @@ def _fill_blocks(
 ) -> Iterator[Columns]:
     for block in (row for batch in batches for row in batch.to_struct_array()):
         offsets = block["offsets"].values.to_numpy()
-        byte_planes = pa.decompress(block["codes"].as_buffer(), 4 * int(offsets[-1]), "zstd")
-        codes = np.frombuffer(byte_planes, np.uint8).reshape(4, offsets[-1]).T.ravel().view("<i4")
-        rare = [block["rare_ids"].values.cast(frequent_ids.type)] if block["rare_ids"].is_valid else []
-        by_word = pa.concat_arrays([frequent_ids, *rare]).take(codes)
+        codes = _unpacked(block["codes"].as_py(), int(offsets[-1]))
+        rare_ids = block["rare_ids"].values or frequent_ids[:0]
+        by_word = pa.concat_arrays([frequent_ids, rare_ids.cast(frequent_ids.type)]).take(codes)
         ids = list_rows(by_word.values, by_word.offsets.to_numpy()[offsets])
         checksums = [zlib.crc32(text) for text in _decoded(ids, surfaces, adds_space).to_pylist()]
         lossless = block["checksums"].values.to_numpy() == checksums
         yield [block["doc_ids"].values, ids, ids.value_lengths(), lossless]
 
 
+def _packed(codes: np.ndarray) -> list[bytes]:
+    """Word numbers as compressed streams. The commonest words appear in the first alone."""
+    is_long = codes >= SHORT_CODES
+    heads = np.where(is_long, SHORT_CODES + (codes >> 16), codes)
+    low_bytes = codes[is_long].astype("<u2").view(np.uint8).reshape(-1, 2).T
+    streams = [np.minimum(heads, 255).astype("u1"), heads[heads >= 255].astype("<u2"), *low_bytes]
+    return [pa.compress(stream.tobytes(), "zstd", asbytes=True) for stream in streams]
+
+
+def _unpacked(streams: list[bytes], n_codes: int) -> np.ndarray:
+    def read(number: int, count: int, kind: str = "u1") -> np.ndarray:
+        content = pa.decompress(streams[number], int(count) * np.dtype(kind).itemsize, "zstd")
+        return np.frombuffer(content, kind).astype(np.int32)
+
+    codes = read(0, n_codes)
+    codes[codes == 255] = read(1, np.sum(codes == 255), "<u2")
+    long = np.flatnonzero(codes >= SHORT_CODES)
+    codes[long] = (codes[long] - SHORT_CODES) << 16 | read(3, len(long)) << 8 | read(2, len(long))
+    return codes
+
+
 def _decoded(ids: pa.ListArray, surfaces: pa.Array, adds_space: bool) -> pa.Array:
     numbers = ids.values.fill_null(-1).to_numpy().view(np.uint32)
     with_nothing = pa.concat_arrays([surfaces, pa.array([b""])])
