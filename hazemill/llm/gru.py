@@ -20,6 +20,7 @@ MIN_UPDATES = 256
 SCORING_LANES = 256
 SCORED_AT_ONCE = 8192
 SQUARES_DECAY = 0.99
+REUSED_BYTES = 30 << 20
 
 
 class Weights(NamedTuple):
@@ -86,6 +87,7 @@ class Gru:
 
         Gradients reach back `steps` symbols at most, while the state is carried on.
         """
+        _keep_freed_memory()
         lanes = int(np.clip(len(symbols) // (steps * MIN_UPDATES), *TRAINING_LANES))
         length = -(-len(symbols) // lanes)
         inputs, targets = (np.resize(x, (lanes, length)).T for x in (np.roll(symbols, 1), symbols))
@@ -101,6 +103,7 @@ class Gru:
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document; the state crosses all windows."""
+        _keep_freed_memory()
         weights, lengths = self.views(self.flat), np.diff(offsets)
         previous, totals = np.roll(symbols, 1), np.zeros(len(lengths))
         by_length = np.argsort(-lengths, kind="stable")
@@ -126,10 +129,15 @@ class Gru:
         log_p, d_states = self._predict(weights, window.states, targets, gradient)
 
         update, reset, candidate = np.split(window.gates, 3, axis=1)
-        retained, by_candidate = 1 - update, update * (1 - candidate * candidate)
-        by_update = 2 * retained * (window.states - window.before)
-        by_reset = by_candidate * window.recalled * (2 - 2 * reset)
-        d_gates = np.stack([by_update, by_reset, by_candidate * reset], axis=1)
+        retained, by_candidate = 1 - update, candidate * candidate
+        np.subtract(1, by_candidate, out=by_candidate)
+        by_candidate *= update
+        d_gates = np.empty((len(inputs), 3, *state.shape), state.dtype)
+        by_update, by_reset, by_recalled = d_gates.swapaxes(0, 1)
+        np.multiply(by_candidate, reset, out=by_recalled)
+        np.multiply(window.states - window.before, retained, out=by_update)
+        np.multiply(by_candidate - by_recalled, window.recalled, out=by_reset)
+        d_gates[:, :2] *= 2
         stacked, from_later = d_gates.reshape(window.gates.shape), 0
         for t in reversed(range(len(inputs))):
             d_states[t] += from_later
@@ -138,7 +146,7 @@ class Gru:
             from_later *= window.carried[t]
         gradient.gate_state[:] = (stacked @ window.before.mT).sum(axis=0)
 
-        d_gates[:, 2] = by_candidate * d_states
+        np.multiply(by_candidate, d_states, out=d_gates[:, 2])
         gradient.gate_input[:] = (stacked @ window.embedded).sum(axis=0)
         gradient.gate_bias[:, 0] = stacked.sum(axis=0).sum(axis=1)
         cells = inputs.astype(np.intp)[..., None] * self.embedding_size
@@ -170,7 +178,10 @@ class Gru:
             state = np.multiply(state, carried[t], out=before[t])
             from_state = weights.gate_state @ state
             switches, candidate = gate[:-size], gate[-size:]
-            switches[:] = 0.5 * np.tanh(switches + from_state[:-size]) + 0.5
+            switches += from_state[:-size]
+            np.tanh(switches, out=switches)
+            switches += 1
+            switches *= 0.5
             candidate += np.multiply(switches[size:], from_state[-size:], out=recalled[t])
             np.tanh(candidate, out=candidate)
             state = np.add(state, switches[:size] * (candidate - state), out=states[t])
@@ -193,23 +204,43 @@ class Gru:
         chosen = targets.ravel()[order].astype(np.intp)
 
         log_p, errors = _softmax(weights.classes, features, target_class[order], bool(gradient))
+
+        # Each target has a row of logits for its own class. All rows lie in one ragged array.
+        counts = np.bincount(target_class, minlength=len(sizes))
+        widths, bounds = np.repeat(sizes, counts), offsets_of(counts)
+        offsets = offsets_of(widths)
+        logits, blocks = np.empty(offsets[-1], states.dtype), []
+        limits = (pairwise(each.tolist()) for each in (bounds, self.class_offsets, offsets[bounds]))
+        for (start, end), (low, high), (first, last) in zip(*limits):
+            block = logits[first:last].reshape(end - start, high - low)
+            np.dot(features[start:end], weights.symbols[low:high].T, out=block)
+            blocks.append((block, slice(start, end), slice(low, high)))
+        logits -= np.repeat(np.maximum.reduceat(logits, offsets[:-1]), widths)
+        picked = offsets[:-1] + chosen - np.repeat(self.class_offsets[:-1], counts)
+        log_p += logits[picked]
+        totals = np.add.reduceat(np.exp(logits, out=logits), offsets[:-1])
+        log_p -= np.log(totals)
+
         if gradient:
-            gradient.classes[:], d_features = errors @ features, errors.T @ weights.classes
-        bounds = pairwise(offsets_of(np.bincount(target_class)).tolist())
-        for (start, end), (low, high) in zip(bounds, pairwise(self.class_offsets.tolist())):
-            if end > start and high - low > 1:
-                own, rows = features[start:end], weights.symbols[low:high]
-                within, errors = _softmax(rows, own, chosen[start:end] - low, bool(gradient))
-                log_p[start:end] += within
-                if gradient:
-                    gradient.symbols[low:high] = errors @ own
-                    d_features[start:end] += errors.T @ rows
+            logits *= np.repeat(1 / totals, widths)
+            logits[picked] -= 1
+            d_features = np.empty_like(features)
+            for block, own, members in blocks:
+                np.dot(block.T, features[own], out=gradient.symbols[members])
+                np.dot(block, weights.symbols[members], out=d_features[own])
+            gradient.classes[:] = errors @ features
+            d_features += errors.T @ weights.classes
 
         back = np.empty(targets.shape, np.intp)
         back.ravel()[order] = np.arange(targets.size)
         return log_p[back], d_features.take(back, axis=0)[..., :-1].mT.copy() if gradient else None
 
 
+def _keep_freed_memory() -> None:
+    """Once glibc has freed a large block, it stops handing each window's arrays back to the OS."""
+    np.empty(REUSED_BYTES, np.uint8)
+
+
 def _softmax(
     rows: np.ndarray, features: np.ndarray, chosen: np.ndarray, with_errors: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
