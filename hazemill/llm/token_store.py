@@ -9,7 +9,6 @@ A null or empty text is the end id alone. Every row is stored, repeated ones too
 for their order and the remaining cases.
 """
 
-import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,27 +18,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from hazemill.llm.arrays import byte_rows, list_rows, offsets_of, text_bytes
+from hazemill.llm.arrays import byte_rows, offsets_of
 from hazemill.llm.batches import Columns, as_one_row, chunks, map_batches
 from hazemill.llm.documents import DOCUMENT, keyed
 from hazemill.llm.tables import broadcast_if_small
 from hazemill.llm.wavelet import BitPlane, WaveletMatrix
+from hazemill.llm.word_encoder import WordEncoder
 from hazemill.sources.files import join
 
 SHARD_TEXT_BYTES = 4 << 20
-WORDS_PER_CALL = 512
 SHARD = (
     "range_no int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "alphabet array<int>, planes array<binary>"
 )
 RANGE = "range_no int, range_start long"
 
-# The first bytes in UTF-8 of all white space beyond ASCII.
-TWO_BYTE_SPACE_LEAD = 0xC2
-THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
-
 
 @dataclass(frozen=True)
 class Shard:
@@ -135,60 +129,10 @@ def write_token_store(
     return TokenStore(spark, folder)
 
 
-class Encoder:
-    """Encodes many texts while handing each distinct word to the tokenizer only once.
-
-    A byte-level tokenizer never joins a space to a visible character before it, so texts can be
-    cut there without changing an id. Any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        self._cuts_at_spaces = (
-            parts["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not any(token["rstrip"] or " " in token["content"] for token in parts["added_tokens"])
-        )
-
-    def encode(self, portions: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each portion of texts, its ids and the offsets of the texts among them."""
-        words, first_words = zip(*map(self._words, portions))
-        coded = pa.chunked_array(words).dictionary_encode()
-        word_ids = self._ids(coded.chunk(0).dictionary)
-        for codes, first in zip(coded.chunks, first_words):
-            ids = word_ids.take(codes.indices)
-            yield ids.values.to_numpy(), ids.offsets.to_numpy()[first]
-
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        data, offsets = text_bytes(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[offsets] = True
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
-            visible = (data[spaces - 1] > ord(" ")) & (data[spaces - 2] != TWO_BYTE_SPACE_LEAD)
-            cuts[spaces[visible & ~np.isin(data[spaces - 3], THREE_BYTE_SPACE_LEADS)]] = True
-        bounds = np.append(np.flatnonzero(cuts), len(data))
-        return byte_rows(data, bounds, pa.string()), np.searchsorted(bounds, offsets)
-
-    def _ids(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int32), minlength=len(some)))
-        return list_rows(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
-
-
 def _build_shards(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, shard_text_bytes: int
 ) -> Iterator[Columns]:
-    encoder, written = Encoder(definition), 0
+    encoder, written = WordEncoder(definition), 0
     for batch in batches:
         shards = list(chunks(batch, max_bytes=shard_text_bytes))
         for rows, (ids, offsets) in zip(shards, encoder.encode([s["text"] for s in shards])):
