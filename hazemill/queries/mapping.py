@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemill.operators import heat, locations, zones
-from hazemill.queries import _inputs
+from hazemill.queries import _inputs, ingest
+from hazemill.settings import Study
 
 
 def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,12 @@ def latest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.latest_per_location(_inputs.processed(spark, data_dir))
 
 
+def nearest_risk(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """The study's stations without usable readings, each with the risk at the nearest location."""
+    stations = ingest.geo_radius(spark, data_dir, study)
+    return locations.nearest_risk(stations, _inputs.processed_without_weather(spark, data_dir))
+
+
 def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations ranked by average index, with marker size, colours and risk wording."""
     return locations.map_markers(location_report(spark, data_dir))
