@@ -94,7 +94,9 @@ def residual_histogram(residuals: DataFrame) -> DataFrame:
 
 
 def _lower_edge(index: str) -> Column:
-    return F.floor(F.col(index) / DENSITY_STEP) * DENSITY_STEP
+    """Round down to a step by the remainder, since `floor` cannot pass the range of a long."""
+    rest = F.col(index) % DENSITY_STEP
+    return F.col(index) - rest - F.when(rest < 0, DENSITY_STEP).otherwise(0.0)
 
 
 def prediction_density(residuals: DataFrame) -> DataFrame:
@@ -110,10 +112,25 @@ def prediction_density(residuals: DataFrame) -> DataFrame:
 
 
 def residuals_by_prediction(residuals: DataFrame) -> DataFrame:
-    """The scatter plot of error against predicted index, as counts per square of 5 by 5 points."""
-    predicted, error = _lower_edge("reg_pred"), _lower_edge("reg_error")
-    squares = residuals.groupBy(MODEL, predicted.alias("predicted_low"), error.alias("error_low"))
-    return squares.agg(F.count("*").alias("n_rows"))
+    """Each model's signed errors by the index it predicted, in bands of five points.
+
+    `pred_low` is a band's lower edge, and bands without rows are absent. The spread is that of the
+    population and the median is exact.
+    """
+    band, error = [MODEL, "pred_low"], F.col("reg_error")
+    errors = materialize(
+        residuals.select(MODEL, _lower_edge("reg_pred").alias("pred_low"), "reg_pred", error)
+    )
+    summary = errors.groupBy(*band).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("reg_pred").alias("mean_pred"),
+        F.avg(error).alias("mean_error"),
+        F.when(varies(error), F.stddev_pop(error)).otherwise(0.0).alias("std_error"),
+        F.min(error).alias("min_error"),
+        F.max(error).alias("max_error"),
+    )
+    medians = exact_quantiles(errors, band, "reg_error", {"median_error": 0.5})
+    return summary.join(medians, band).select(*summary.columns[:-1], "median_error", "max_error")
 
 
 def error_by_hour(residuals: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemill.operators import network, series, timeline
+from hazemill.operators import agreement, network, series, timeline
 from hazemill.queries import _inputs
 from hazemill.settings import Study
 
@@ -31,3 +31,8 @@ def unhealthy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations, sensors and sensor hours deliver valid readings each month."""
     return network.estimated_activity(_inputs.clean_readings(spark, data_dir))
+
+
+def sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each sensor follows the others at its station, hour by hour."""
+    return agreement.sensor_agreement(_inputs.clean_readings(spark, data_dir))

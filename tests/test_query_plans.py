@@ -9,7 +9,7 @@ from hazemill.operators.measurements import collected_readings
 from hazemill.operators.stations import study_sensors
 from hazemill.plans.preprocess import PREPROCESS
 from hazemill.plans.workspace import Workspace
-from hazemill.queries import evaluation, exploration, ingest, learning, preparation
+from hazemill.queries import evaluation, exploration, ingest, learning, preparation, timelines
 from hazemill.settings import Study
 from hazemill.sources import pages
 from hazemill.sources.scratch import materialize
@@ -53,6 +53,12 @@ def test_medians_reuse_the_shuffle_of_the_rows_they_fill(final_plan, query):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_sensors_are_compared_in_one_scan_and_without_a_window(final_plan):
+    plan = final_plan(timelines.sensor_agreement)
+    assert len(scans_of("readings_raw", plan)) == 1
+    assert not re.search("Window|Cartesian|NestedLoop", plan)
+
+
 def test_a_sliced_series_reads_its_input_once(final_plan):
     def sliced(spark, folder):
         return series.series_of_readings(read_table(spark, folder, "readings_raw"), slice_rows=200)

@@ -5,8 +5,10 @@ from datetime import timedelta
 
 import pytest
 
+from hazemill.operators.agreement import sensor_agreement
 from hazemill.operators.classification import class_report, confusion_matrix
-from hazemill.operators.forecast_errors import residual_histogram
+from hazemill.operators.cleaning import clean_readings
+from hazemill.operators.forecast_errors import residual_histogram, residuals_by_prediction
 from hazemill.operators.measurements import page_completeness
 from hazemill.plans.archive import CurrentReadings
 from hazemill.sources.pages import parse_measurement_pages
@@ -92,3 +94,30 @@ def test_which_version_of_a_reading_wins(spark, tmp_path):
     table.merge(fetched.withColumnRenamed("landed_at", "fetched_at"))
     winners = table.read().orderBy("sensor_id").select("location_id", "pm25", "action").collect()
     assert list(map(tuple, winners)) == [winner for _, _, winner in cases]
+
+
+def test_residuals_by_prediction(spark):
+    errors = [(100.0, 1.0), (104.99, 3.0), (105.0, 0.1), (105.0, 0.1), (-0.1, -2.0), (1e20, 1e20)]
+    schema = "model_version string, reg_pred double, reg_error double"
+    bands = residuals_by_prediction(frame(spark, schema, [("m", *pair) for pair in errors]))
+    assert {row.pred_low: row[2:] for row in bands.collect()} == {
+        -5: (1, -0.1, -2, 0, -2, -2, -2),
+        100: (2, pytest.approx(102.495), 2, 1, 1, 2, 3),
+        105: (2, 105, 0.1, 0, 0.1, 0.1, 0.1),
+        1e20: (1, 1e20, 1e20, 0, 1e20, 1e20, 1e20),
+    }
+
+
+def test_sensor_agreement(spark):
+    """Sensor 1 reports twice in hour 0 yet weighs once. Its two peers never change."""
+    values = [(0, 1, 10.0), (0, 1, 20.0), (1, 1, 25.0), (2, 1, 99.0)]
+    values += [(hour, sensor, sensor / 10) for hour in (0, 1) for sensor in (2, 3)]
+    readings = [reading(hour, pm25, sensor_id=sensor) for hour, sensor, pm25 in values]
+    alone = reading(0, station=2, location="Station 1")
+    found = sensor_agreement(clean_readings(frame(spark, "readings_raw", [*readings, alone])))
+    assert {row.sensor_id: row[2:] for row in found.collect()} == {
+        1: pytest.approx((3, 2, 20, 0.25, 19.75, None)),
+        2: pytest.approx((2, 2, 0.2, 10.15, 9.95, None)),
+        3: pytest.approx((2, 2, 0.3, 10.1, 9.8, None)),
+        20: (1, 0, None, None, None, None),
+    }
