@@ -14,8 +14,10 @@ from hazemill.errors import MissingColumnsError, MissingInputError, SettingsErro
 from hazemill.plans import archive, end_to_end, evaluate, experiments, intake, map_report, predict
 from hazemill.plans.collect import COLLECT
 from hazemill.plans.explore import EXPLORE
+from hazemill.plans.export import EXPORT_PROCESSED, EXPORT_REFRESHED
 from hazemill.plans.preprocess import PREPROCESS, PREPROCESS_COLLECTED
 from hazemill.plans.refresh import RefreshableProcessedTable
+from hazemill.plans.study import ARCHIVE_STUDY, PLAN_BACKFILL
 from hazemill.plans.train import TRAIN
 from hazemill.plans.workspace import Output, Stage, Workspace
 from hazemill.queries.catalog import named_queries
@@ -45,7 +47,19 @@ STAGES = (
     intake.VALIDATE_READINGS,
     intake.IMPORT_CSV,
     intake.EXPORT_CSV,
+    EXPORT_PROCESSED,
+    ARCHIVE_STUDY,
+    PLAN_BACKFILL,
 )
+# The flag that gives a stage another source, the stage that then runs, and the flag's help.
+OTHER_SOURCES = {
+    PREPROCESS: (
+        "--collected",
+        PREPROCESS_COLLECTED,
+        "take the collect stage's readings instead of the archive",
+    ),
+    EXPORT_PROCESSED: ("--refreshed", EXPORT_REFRESHED, "take the table that 'refresh' keeps"),
+}
 STREAMS = {
     job.name: job
     for job in (
@@ -183,13 +197,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("run", _run_all, settings=SETTING_GROUPS)
     for stage in STAGES:
         stage_parser = add(stage.name, _run_stage, stage.work, stage.settings)
-        if stage is PREPROCESS:
+        if stage in OTHER_SOURCES:
+            flag, variant, explanation = OTHER_SOURCES[stage]
             stage_parser.add_argument(
-                "--collected",
-                dest="stage",
-                action="store_const",
-                const=PREPROCESS_COLLECTED,
-                help="take the collect stage's readings instead of the archive",
+                flag, dest="stage", action="store_const", const=variant, help=explanation
             )
         stage_parser.set_defaults(stage=stage)
     add("forecast", _forecast)

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
+SECONDS_PER_HOUR = 3600
 
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -45,6 +46,11 @@ def utc_time(text: Column) -> Column:
     return _since_1970("SECOND", F.unix_seconds(text.try_cast("timestamp")))
 
 
+def utc_hour(text: Column) -> Column:
+    """The instant of a valid timestamp as a `clock_hour` of the UTC clock; minutes are cut."""
+    return F.floor(F.unix_seconds(text.try_cast("timestamp")) / SECONDS_PER_HOUR)
+
+
 def written_within(text: Column, first_date: date, last_date: date, margin_days: int) -> Column:
     """Whether the written date lies in a span that is widened by a margin at both ends.
 

@@ -58,11 +58,26 @@ def account_by_sensor(readings: DataFrame) -> DataFrame:
     )
 
 
+def is_within_period(study: Study) -> Column:
+    """Whether a reading's true instant lies in the study period; null for an invalid time."""
+    return timestamps.falls_within(F.col("datetime"), study.first_date, study.last_date)
+
+
 def within_period(readings: DataFrame, study: Study) -> DataFrame:
     """The raw readings whose true instant lies in the study period, with it as `utc_time`."""
+    return _near_period(readings, study).where(is_within_period(study))
+
+
+def touching_period(readings: DataFrame, study: Study) -> DataFrame:
+    """`within_period`, and also the readings that only their wall clock puts into the period."""
+    text = F.col("datetime")
+    dated_inside = timestamps.written_within(text, study.first_date, study.last_date, margin_days=0)
+    by_wall_clock = dated_inside & timestamps.is_valid_timestamp(text)
+    return _near_period(readings, study).where(by_wall_clock | is_within_period(study))
+
+
+def _near_period(readings: DataFrame, study: Study) -> DataFrame:
     text = F.col("datetime")
     near = timestamps.written_within(text, study.first_date, study.last_date, margin_days=1)
-    inside = timestamps.falls_within(text, study.first_date, study.last_date)
-    return readings.where(near & inside).select(
-        *READING_COLUMNS, timestamps.utc_time(text).alias("utc_time")
-    )
+    utc_time = timestamps.utc_time(text).alias("utc_time")
+    return readings.where(near).select(*READING_COLUMNS, utc_time)

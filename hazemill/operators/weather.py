@@ -153,9 +153,8 @@ def missing_weather(hourly: DataFrame, clean: DataFrame) -> DataFrame:
 
 def hour_spine(weather: DataFrame, study: Study) -> DataFrame:
     """Every hour of the study period, with its weather `ok`, `rejected` or `missing`."""
-    n_days = (study.last_date - study.first_date).days + 1
     clock = timestamps.clock_hour(F.lit(study.first_date), F.col("id").cast("int"))
-    spine = weather.sparkSession.range(n_days * timestamps.HOURS_PER_DAY).select(
+    spine = weather.sparkSession.range(study.n_hours).select(
         timestamps.clock_date(clock).alias("date"),
         timestamps.clock_hour_of_day(clock).alias("hour"),
     )

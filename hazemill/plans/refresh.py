@@ -70,6 +70,10 @@ class RefreshableProcessedTable:
         """The processed rows; `is_new` marks those that the first delivery did not yield."""
         return self._rows.read().select(*PROCESSED_COLUMNS, (F.col("added_in") > 1).alias("is_new"))
 
+    def hourly_means(self) -> DataFrame:
+        """The mean `pm25` of every hour delivered so far, also of those that `read` cuts."""
+        return hourly.with_mean(self._totals.read()).select(*HOURLY_KEY, "pm25")
+
     def apply(self, readings: DataFrame, weather: DataFrame) -> None:
         """Take in a delivery of raw readings, given the whole weather table as it now stands.
 

@@ -8,7 +8,7 @@ from hazemill.operators import cleaning, features, hourly, weather
 from hazemill.plans.preprocess import PREPROCESS
 from hazemill.plans.train import TRAIN
 from hazemill.plans.workspace import Workspace
-from hazemill.settings import Settings
+from hazemill.settings import Settings, Study
 from hazemill.sources import files, scratch
 from hazemill.sources.tables import read_table
 
@@ -53,9 +53,10 @@ def processed_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.preprocess_without_weather(raw_readings(spark, data_dir))
 
 
-def fresh_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+def fresh_workspace(spark: SparkSession, data_dir: str, study: Study = Study()) -> Workspace:
     """A workspace in which nothing has run yet."""
-    return Workspace(spark, Settings(data_dir, scratch.scratch_folder(spark, "workspace").path))
+    folder = scratch.scratch_folder(spark, "workspace")
+    return Workspace(spark, Settings(data_dir, folder.path, study))
 
 
 def shared_workspace(spark: SparkSession, data_dir: str) -> Workspace:

@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from hazemill.errors import SettingsError
 
@@ -28,6 +28,11 @@ class Study:
         if self.last_date < self.first_date:
             raise SettingsError("The study period ends before it starts")
 
+    @property
+    def n_hours(self) -> int:
+        """The length of the period."""
+        return (self.last_date - self.first_date + timedelta(days=1)) // timedelta(hours=1)
+
 
 @dataclass(frozen=True)
 class Corrections:

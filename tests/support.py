@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
@@ -97,6 +98,15 @@ def rows_on_disk(folder: Path) -> int:
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
 
 
+def csv_rows(folder: str | Path) -> list[dict]:
+    """What a plain CSV reader finds in a folder."""
+    rows = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def shared_table(name: str, scale: str = "sf0.001") -> pa.Table:
     """One of the shared test tables."""
     return pq.read_table(Path(data_dir(scale), f"{name}.parquet"))

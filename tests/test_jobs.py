@@ -1,6 +1,5 @@
 """Stages, their stored outputs, resuming, and the command line."""
 
-import csv
 import json
 import shutil
 from dataclasses import replace
@@ -18,6 +17,7 @@ from hazemill.settings import Study
 from tests.support import (
     Stopped,
     assert_same_rows,
+    csv_rows,
     data_dir,
     land,
     reading,
@@ -29,14 +29,6 @@ from tests.support import (
 )
 
 
-def csv_rows(folder: str) -> list[dict]:
-    rows = []
-    for path in Path(folder).glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as lines:
-            rows += csv.DictReader(lines)
-    return rows
-
-
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, tmp_path):
     folder = data_dir("sf0.001")
     workspace = workspace_for(spark, folder, tmp_path / "project")
