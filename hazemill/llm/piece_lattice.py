@@ -25,6 +25,7 @@ def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add `ids` to a stored table of distinct, non-empty `word`s.
 
     Words are partitioned before they are exploded, so their edges are grouped without a shuffle.
+    An edge is built under a generator, in compiled code; the aggregate would interpret its fields.
     """
     spark = words.sparkSession
     pieces = materialize(spark.createDataFrame(model.pieces, PIECES).coalesce(1))
@@ -36,6 +37,7 @@ def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
     edge = F.struct(
         end,
         start,
+        (end - start == 1).alias("single"),
         "id",
         F.coalesce("score", F.lit(unknown_score)).alias("score"),
         "rank",
@@ -51,8 +53,9 @@ def with_piece_ids(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.substr("word", start + 1, end - start))
         .join(broadcast_if_small(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
+        .select(*words.columns, F.explode(F.array(edge)).alias("edge"))
         .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
     ids = _viterbi(F.col("word"), F.col("edges"), model.first_byte_id)
     return lattices.select(*words.columns, ids.alias("ids"))
@@ -62,37 +65,38 @@ def _viterbi(word: Column, edges: Column, first_byte_id: int) -> Column:
     """Fold the edges, which are sorted by end and start, into the best last edge per position."""
 
     def cell(score: Column, number: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), number.alias("edge")))
+        return F.struct(score.alias("score"), number.alias("edge"))
 
     def relax(best: Column, number: Column) -> Column:
         edge = edges[number]
         before = best[edge["start"]]
         score = before["score"] + edge["score"]
-        allowed = (edge["end"] - edge["start"] == 1) | ~_merged_first(edges, before["edge"], number)
-        first_arrival = F.when(allowed, F.concat(best, cell(score, number))).otherwise(best)
-        improved = F.concat(F.slice(best, 1, edge["end"]), cell(score, number))
+        allowed = edge["single"] | ~_merged_first(edges, before["edge"], number)
+        first_arrival = F.when(allowed, F.array_append(best, cell(score, number))).otherwise(best)
+        improved = F.array_append(F.slice(best, 1, edge["end"]), cell(score, number))
         return (
             F.when(F.size(best) == edge["end"], first_arrival)
             .when(score > best[edge["end"]]["score"], improved)
             .otherwise(best)
         )
 
+    def ids_of(number: Column) -> Column:
+        edge = edges[number]
+        octets = F.regexp_extract_all(F.hex(word.substr(edge["end"], F.lit(1))), F.lit(".."), 0)
+        spelled = F.transform(octets, lambda x: F.conv(x, 16, 10).cast("int") + first_byte_id)
+        return F.when(edge["id"].isNull(), spelled).otherwise(F.array_repeat(edge["id"], 1))
+
     def trace_back(best: Column) -> Column:
         def prepend(path: Column, here: Column) -> Column:
-            edge = edges[here["edge"]]
-            octets = F.regexp_extract_all(F.hex(word.substr(edge["end"], F.lit(1))), F.lit(".."), 0)
-            spelled = F.transform(octets, lambda x: F.conv(x, 16, 10).cast("int") + first_byte_id)
-            ids = F.when(edge["id"].isNull(), spelled).otherwise(F.array(edge["id"]))
-            longer = F.struct(best[edge["start"]]["edge"], F.concat(ids, path["ids"]))
-            return F.when(here["edge"] == path["edge"], longer.cast(path_type)).otherwise(path)
-
-        path_type = "struct<edge: int, ids: array<int>>"
-        backwards = F.reverse(F.slice(best, 2, F.size(best)))
-        last = F.struct(F.element_at(best, -1)["edge"], F.array()).cast(path_type)
-        return F.aggregate(backwards, last, prepend)["ids"]
+            before = best[edges[path[0]]["start"]]["edge"]
+            return F.when(here["edge"] == path[0], F.array_prepend(path, before)).otherwise(path)
+
+        backwards = F.reverse(F.filter(best, lambda here: here["edge"] >= 0))
+        path = F.aggregate(backwards, F.array(F.element_at(best, -1)["edge"]), prepend)
+        return F.flatten(F.transform(F.filter(path, lambda number: number >= 0), ids_of))
 
     numbers = F.sequence(F.lit(0), F.size(edges) - 1)
-    return F.aggregate(numbers, cell(F.lit(0.0), F.lit(-1)), relax, trace_back)
+    return F.aggregate(numbers, F.array(cell(F.lit(0.0), F.lit(-1))), relax, trace_back)
 
 
 def _merged_first(edges: Column, left: Column, right: Column) -> Column:
