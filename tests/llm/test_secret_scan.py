@@ -26,12 +26,12 @@ def tagger(spark):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("é😀 PassWord : 'abc123'", [("assign", 15, 21)]),
+        ("é😀 PassWord : 'abc123'", [("assign", 3, 21)]),
         ("token=short", []),
-        ("secret=token=ab", [("assign", 7, 15)]),
+        ("secret=token=ab", [("assign", 0, 15)]),
         ("secret=token: abcdefgh", []),
         ("ſecret=abcdefgh", []),
-        (f'apikey"="{HEX}"', [("assign", 9, 33), ("hex", 9, 33)]),
+        (f'apikey"="{HEX}"', [("assign", 0, 33), ("hex", 9, 33)]),
         (f"x{HEX[1:]} AKIA{'X' * 15}", []),
         (f"xAKIA{'X7' * 8}y", [("access", 1, 21)]),
     ],
@@ -40,6 +40,12 @@ def test_the_rules(text, expected):
     assert rule_findings(pa.array([text])) == [expected]
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long():
+    texts = pa.array(["password = abcde, token = abcdef"])
+    assert rule_findings(texts) == [[("assign", 18, 32)]]
+    assert rule_findings(texts, secret_only=True) == [[("assign", 26, 32)]]
+
+
 def test_viterbi_and_forward_backward_agree_with_trying_every_path():
     random = np.random.default_rng(0)
     model = Crf(random.normal(size=(20, 3)), random.normal(size=(3, 3)))
@@ -84,7 +90,7 @@ def test_the_query_lists_spans_for_odd_rows_too(spark, tmp_path):
     rows = [(1, f'ü token = "{HEX}"'), *odd_rows()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = records(secret_findings(spark, str(tmp_path)))
-    by_rules = "assign:11:35,hex:11:35"
+    by_rules = "assign:2:35,hex:11:35"
     assert sorted(row["spans"] for row in result) == [""] * 14 + [f"{by_rules},tagged:11:35"]
     for row in result:
         listed = by_rules if row["doc_id"] == 1 else ""
