@@ -6,15 +6,17 @@ Distances are counted in rows, so a missing hour makes a lag reach further back.
 No window partition grows with the data. Readings are averaged before any shuffle, which flattens a
 station of many sensors. The hourly rows are then counted per station and period, and a station is
 cut between periods into slices of bounded length, each padded with the neighbouring periods that
-its windows reach. An ordinary station is one slice. The cuts change no bit of any value.
+its windows reach. An ordinary station is one slice. The cuts change no bit of any value. They are
+broadcast, at about three rows for each slice of a long station and none for an ordinary one.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemill.columns import FORECAST_HORIZON, LAGS, ROLLING_MEANS
+from hazemill.columns import FORECAST_HORIZON, LAGS, ROLLING_MEANS, STATION_HOUR_KEY
 from hazemill.functions.numeric import NANOS_PER_UNIT, to_nanos
 from hazemill.functions.timestamps import clock_hour
 from hazemill.operators.cleaning import clean_readings
@@ -25,6 +27,15 @@ ROWS_BEHIND = max(*LAGS.values(), *ROLLING_MEANS.values())
 SLICE_ROWS = 100_000
 PERIOD_HOURS = 6
 
+# Rows grow many times wider after their shuffle, so its bytes understate what a task has to hold.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+def by_station(hourly: DataFrame) -> DataFrame:
+    """Each task's rows in station order, where repeated names and places compress to little."""
+    return hourly.sortWithinPartitions(*STATION_HOUR_KEY)
+
 
 def series_of_readings(readings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Clean and average raw readings, and go on as `series_of_hours`."""
@@ -35,22 +46,42 @@ def series_of_hours(
     hourly: DataFrame,
     slice_rows: int = SLICE_ROWS,
     rate: Callable[[DataFrame], DataFrame] = with_risk,
+    stored: bool = False,
 ) -> DataFrame:
     """`rate` hourly means, and give every row its history and target.
 
     `previous_clock` is the `clock_hour` of the row before, and `target_clock` that of the row
-    which `next_day_aqi` was taken from.
+    which `next_day_aqi` was taken from. Means that were `stored` in the order of `by_station` are
+    not sorted again before their shuffle, and their count decides the number of tasks.
     """
     period = F.floor(clock_hour(F.col("date"), F.col("hour")) / PERIOD_HOURS)
     timed = hourly.withColumn("period", period)
     own, first, last = map(F.zeroifnull, ("own_slice", "first_slice", "last_slice"))
+    in_stretch = F.expr("location_id = station AND period BETWEEN first_period AND last_period")
     padded = (
-        timed.join(_slices(timed, slice_rows), ["location_id", "period"], "left")
+        timed.join(F.broadcast(_stretches(timed, slice_rows)), in_stretch, "left")
         .withColumn("slice", F.explode(F.sequence(first, last)))
         .select(*hourly.columns, "slice", (F.col("slice") == own).alias("is_own"))
     )
-    with_history = _with_history(rate(padded), "location_id", "slice")
-    return with_history.where("is_own").drop("slice", "is_own")
+    key = ("location_id", "slice")
+    placed = padded.repartition(_n_tasks(hourly), *key) if stored else by_station(padded)
+    return _with_history(rate(placed), *key).where("is_own").drop("slice", "is_own")
+
+
+def _n_tasks(stored: DataFrame) -> int:
+    n_rows, cores = stored.count(), stored.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def _stretches(timed: DataFrame, slice_rows: int) -> DataFrame:
+    """Per `station` too long for one slice, the unbroken runs of periods with the same slices."""
+    lengths = timed.groupBy("location_id").agg(F.count("pm25").alias("n_rows"))
+    long = lengths.where(F.col("n_rows") + ROWS_BEHIND > slice_rows).select("location_id")
+    return (
+        _slices(timed.join(F.broadcast(long), "location_id"), slice_rows)
+        .groupBy(F.col("location_id").alias("station"), "own_slice", "first_slice", "last_slice")
+        .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"))
+    )
 
 
 def _slices(timed: DataFrame, slice_rows: int) -> DataFrame:

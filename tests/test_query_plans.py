@@ -66,6 +66,17 @@ def test_a_sliced_series_reads_its_input_once(final_plan):
     assert len(scans_of("readings_raw", final_plan(sliced))) == 1
 
 
+def test_hourly_rows_find_their_slices_without_a_shuffle(spark, final_plan):
+    def sliced(spark, folder):
+        return series.series_of_readings(read_table(spark, folder, "readings_raw"), slice_rows=200)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop", final_plan(sliced))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_preprocessing_a_busy_station_reads_the_readings_once(spark, tmp_path, monkeypatch):
     readings = spark.range(series.SLICE_ROWS + 20_000).selectExpr(
         "concat(date'2024-01-01' + int(id % 300), 'T', 10 + id div 300 % 10, ':00:00Z') datetime",
