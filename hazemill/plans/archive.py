@@ -61,11 +61,11 @@ class CurrentReadings:
 
     def load(self, archive: DataFrame) -> None:
         """Fill the table from archived readings, dated by their arrival. Only done once."""
-        self._table.merge(_versions(archive, "landed_at", "kept"), _current_versions, INITIAL_LOAD)
+        self._table.absorb(_versions(archive, "landed_at", "kept"), _current_versions, INITIAL_LOAD)
 
     def merge(self, collected: DataFrame) -> None:
         """Merge in collected readings, dated by the fetch of their page."""
-        self._table.merge(_versions(collected, "fetched_at", "inserted"), _current_versions)
+        self._table.absorb(_versions(collected, "fetched_at", "inserted"), _current_versions)
 
     def read(self) -> DataFrame:
         """The stored rows."""

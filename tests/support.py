@@ -1,10 +1,11 @@
 """Building small inputs and comparing results."""
 
 import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,27 @@ def stop_before_publishing(name: str, version: int | None = None) -> Iterator[No
         yield
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of the rows."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+@contextmanager
+def plans_written_to(folder: Path) -> Iterator[list[str]]:
+    """Gather the plans of the rows that are written as Parquet below a folder during the block."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def noted(writer: DataFrameWriter, path: str) -> None:
+        if Path(path).is_relative_to(folder):
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        yield plans
+
+
 def reading(hours: float = 0, pm25: float | None = 20.0, station: int = 1, **changes) -> dict:
     """A valid raw reading, `hours` after the start of 2024."""
     clock = START + timedelta(hours=hours)
