@@ -1,6 +1,6 @@
 """A processed table that is kept up to date delivery by delivery, without rebuilding it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -81,12 +81,13 @@ class RefreshableProcessedTable:
         counts nothing twice.
         """
         clean = clean_weather(weather)
+        totals = series.by_station(hourly.totals(clean_readings(readings), HOURLY_KEY))
         with WorkingTables() as work:
             fingerprint, changes, digests = side_by_side(
                 self._spark,
                 [
                     lambda: content_fingerprint(readings),
-                    lambda: work.store(hourly.totals(clean_readings(readings), HOURLY_KEY)),
+                    lambda: work.store(totals),
                     lambda: _digest_per_period(clean),
                 ],
             )
@@ -98,24 +99,45 @@ class RefreshableProcessedTable:
             recomputed, medians = side_by_side(
                 self._spark,
                 [
-                    lambda: work.store(self._affected_rows(changes, work)),
+                    lambda: self._affected_rows(changes, work),
                     lambda: work.store(weighted_medians(self._hour_counts.read(), clean)),
                 ],
             )
             notes = {"medians": medians.first().asDict(), "weather": digests}
-            standing = self._rows.matching(fill_weather(recomputed, clean, medians), HOURLY_KEY)
-            changed = _differing(standing, recomputed, self.version + 1)
             stale = self._stale_partitions(notes)
-            others = self._rows.read(stale).join(changed, list(HOURLY_KEY), "left_anti")
-            rows = fill_weather(changed.union(others.select(*changed.columns)), clean, medians)
-            self._rows.replace(stale, features.with_weather_features(rows), delivery, notes)
+            fill = partial(fill_weather, clean=clean, medians=medians)
+            due = self._rows_to_write(recomputed, stale, fill, work)
+            rows = features.with_weather_features(fill(due))
+            self._rows.replace(stale, rows, delivery, notes, rebalance=False)
+
+    def _rows_to_write(
+        self,
+        recomputed: DataFrame,
+        stale: Sequence[str],
+        fill: Callable[[DataFrame], DataFrame],
+        work: WorkingTables,
+    ) -> DataFrame:
+        """The new and changed rows, and the others of `stale` partitions, all less weather.
+
+        Only rows of months that the table already has need to be compared with it.
+        """
+        version = self.version + 1
+        if not self._rows.partitions:
+            return recomputed.withColumn("added_in", F.lit(version))
+        stored = work.store(recomputed)
+        is_known = _period().isin([name.removesuffix(FILLED) for name in self._rows.partitions])
+        fresh = stored.where(~is_known).withColumn("added_in", F.lit(version))
+        revisited = stored.where(is_known)
+        changed = work.store(_differing(self._rows.near(fill(revisited)), revisited, version))
+        others = self._rows.read(stale).join(changed, list(HOURLY_KEY), "left_anti")
+        return fresh.union(changed).union(others.select(*changed.columns))
 
     def _add_to_totals(self, changes: DataFrame, delivery: Delivery) -> None:
         """Add a delivery once, and add the hourly rows that it was first to bring to the counts."""
 
         def summed(stored: DataFrame, arriving: DataFrame) -> DataFrame:
             both = stored.unionByName(arriving, allowMissingColumns=True)
-            return both.groupBy(*HOURLY_KEY).agg(
+            return both.groupBy("location_id", *series.SERIES_ORDER).agg(
                 *(F.sum(name).alias(name) for name in ("pm25_sum", "n_readings")),
                 F.coalesce(F.max("first_delivery"), F.lit(delivery.sender)).alias("first_delivery"),
             )
@@ -127,9 +149,13 @@ class RefreshableProcessedTable:
 
             table.merge(new_hours.groupBy(*key).agg(F.count("*").alias("n_rows")), added, delivery)
 
-        self._totals.merge(changes, summed, delivery)
+        if self._totals.version:
+            self._totals.absorb(changes, summed, delivery)
+        else:
+            first = changes.withColumn("first_delivery", F.lit(delivery.sender))
+            self._totals.replace((), first, delivery, rebalance=False)
         new_hours = (
-            self._totals.matching(changes, HOURLY_KEY)
+            self._totals.near(changes)
             .where(F.col("first_delivery") == delivery.sender)
             .withColumn("period", _period())
         )
@@ -139,10 +165,11 @@ class RefreshableProcessedTable:
     def _affected_rows(self, changes: DataFrame, work: WorkingTables) -> DataFrame:
         """The processed rows, less weather, whose windows can reach a changed hour."""
         if self._totals.version == 1:
-            rows = series.series_of_hours(hourly.with_mean(changes))
+            rows = series.series_of_hours(hourly.with_mean(changes), stored=True)
         else:
             context = work.store(_context_periods(self._station_counts.read(), changes))
-            around = series.series_of_hours(work.store(self._hours_in(context)))
+            hours = work.store(series.by_station(self._hours_in(context)))
+            around = series.series_of_hours(hours, stored=True)
             rows = around.where(F.col("target_clock") >= F.col("first_change"))
         return features.with_calendar(rows.where(features.is_processed())).select(*OWN_COLUMNS)
 
