@@ -10,7 +10,7 @@ from hazemill.functions import air_quality, timestamps
 from hazemill.operators import hourly
 from hazemill.operators.cleaning import clean_readings
 from hazemill.sources import schemas
-from hazemill.sources.scratch import staged
+from hazemill.sources.scratch import WorkingTables, staged
 from hazemill.sources.versioned import Delivery, VersionedTable
 from hazemill.streaming.job import MergingJob
 
@@ -26,6 +26,15 @@ ALERTS = "location_id bigint, date date, first_hour int, n_hours int, risk_level
 ALERT_KEY = ["location_id", "date"]
 
 
+def newest_readings(readings: DataFrame, work: WorkingTables) -> DataFrame:
+    """The readings of each station's last 24 clock hours. No other can show on the board."""
+    clock = timestamps.clock_hour(F.col("date"), F.col("hour"))
+    stored = work.store(readings)
+    newest = work.store(stored.groupBy("location_id").agg(F.max(clock).alias("newest")))
+    recent = stored.join(newest, "location_id").where(F.col("newest") - clock < BOARD_HOURS)
+    return recent.drop("newest")
+
+
 def updated_board(board: DataFrame, totals: DataFrame) -> DataFrame:
     """The board after new station-hour totals.
 
@@ -89,7 +98,8 @@ class StationStatusStream(MergingJob):
         return clean_readings(self._stream("readings_raw")).select(*STATION_HOUR_KEY, "pm25")
 
     def apply(self, batch: DataFrame, delivery: Delivery) -> None:
-        with staged(hourly.totals(batch, STATION_HOUR_KEY)) as totals:
+        with WorkingTables() as work:
+            totals = work.store(hourly.totals(newest_readings(batch, work), STATION_HOUR_KEY))
             self.board.merge(totals, updated_board, delivery)
 
     def result(self) -> DataFrame:

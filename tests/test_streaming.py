@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from hazemill.errors import SettingsError
 from hazemill.plans.preprocess import PREPROCESS
+from hazemill.streaming import stations
 from hazemill.streaming.collect import CollectStream
 from hazemill.streaming.forecasts import ForecastErrorStream
 from hazemill.streaming.hourly import HourlyAqiStream, WeatherMergeStream
@@ -137,3 +138,18 @@ def test_a_running_stream_raises_revises_and_withdraws_an_alert(workspace, landi
     finally:
         query.stop()
     assert levels == [[3], [2], []]
+
+
+def test_the_board_sums_only_the_last_day_of_a_long_backlog(workspace, landing, monkeypatch):
+    update, n_totals = stations.updated_board, []
+
+    def counted(board, totals):
+        n_totals.append(totals.count())
+        return update(board, totals)
+
+    monkeypatch.setattr(stations, "updated_board", counted)
+    backlog = [reading(hours, float(hours), n) for n in (1, 2) for hours in range(100 * n)]
+    land(landing, "readings_raw", backlog)
+    board = StationStatusStream(workspace).catch_up().orderBy("location_id").collect()
+    assert [(row.n_hours_24h, row.mean_pm25_24h) for row in board] == [(24, 87.5), (24, 187.5)]
+    assert n_totals == [2 * 24]
