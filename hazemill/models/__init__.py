@@ -1 +1,11 @@
-"""Learning from the training set with MLlib, and using what was learned."""
+"""Learning tree ensembles from the training set, and using what was learned.
+
+The code that tasks run travels with each job, so executors need numpy, pandas and pyarrow but no
+copy of this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
