@@ -3,19 +3,23 @@
 A byte-level tokenizer never joins a space to a visible character before it, nor a stop or comma to
 a letter before it. So texts can be cut there without changing an id. Any other kind of tokenizer
 gets whole texts.
+
+Most words are a space and letters, which the library would not split any further. They go straight
+to its model, many at a time, since preparing a word costs the library more than merging its bytes.
 """
 
 import json
 import os
 import string
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from hazemill.llm.arrays import byte_rows, list_rows, offsets_of, text_bytes
+from hazemill.llm.arrays import byte_rows, code_points, list_rows, offsets_of, row_sums, text_bytes
 
 WORDS_PER_CALL = 64
 STOPS = b".,"
@@ -34,7 +38,13 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed)
+        self._merges_plain_words = (
+            self._token_bytes is not None
+            and not parsed["model"].get("ignore_merges")
+            and not any(all(map(self._is_letter, t["content"])) for t in parsed["added_tokens"])
+        )
 
     def encode(self, portions: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each portion of texts, its ids and the offsets of the texts among them."""
@@ -59,7 +69,41 @@ class WordEncoder:
         bounds = np.append(np.flatnonzero(cuts), len(data))
         return byte_rows(data, bounds, pa.string()), np.searchsorted(bounds, offsets)
 
+    def _is_letter(self, character: str) -> bool:
+        return len(self._tokenizer.pre_tokenizer.pre_tokenize_str("a" + character)) == 1
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        points, offsets = code_points(words)
+        others = np.bincount(points) > 0
+        for point in np.flatnonzero(others):
+            others[point] = not self._is_letter(chr(point))
+        plain = row_sums(others[points], offsets, np.int32) == 1
+        plain[plain] = points[offsets[:-1][plain]] == ord(" ")
+        return plain & (np.diff(offsets) > 1)
+
     def _ids(self, words: pa.Array) -> pa.ListArray:
+        if not self._merges_plain_words:
+            return self._ids_one_by_one(words)
+        plain = self._are_plain(words)
+        parts = [self._plain_ids(words.filter(plain)), self._ids_one_by_one(words.filter(~plain))]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _plain_ids(self, words: pa.Array) -> pa.ListArray:
+        """Merge the words end to end. If no token spans two, each has the ids it has alone."""
+        data, offsets = text_bytes(words)
+        spelled = str(_byte_characters()[data], "utf-16-le")
+        model = Tokenizer(self._tokenizer.model)
+        runs = pairwise([*offsets[:-1:WORDS_PER_CALL].tolist(), len(data)])
+        merged = (model.encode_batch_fast([spelled[start:end]])[0].ids for start, end in runs)
+        ids = np.fromiter(chain.from_iterable(merged), np.int32)
+        token_offsets = offsets_of(self._token_bytes[ids])
+        first_ids = token_offsets.searchsorted(offsets)
+        if not np.array_equal(token_offsets.take(first_ids, mode="clip"), offsets):
+            return self._ids_one_by_one(words)
+        return list_rows(ids, first_ids)
+
+    def _ids_one_by_one(self, words: pa.Array) -> pa.ListArray:
         def encoded(some: list[str]) -> np.ndarray:
             options = {"is_pretokenized": True, "add_special_tokens": False}
             return np.array(self._tokenizer.encode_batch_fast([some], **options)[0].ids, np.int32)
@@ -72,6 +116,12 @@ class WordEncoder:
         return list_rows(ids, offsets_of(self._token_bytes[ids]).searchsorted(text_bytes(words)[1]))
 
 
+def _byte_characters() -> np.ndarray:
+    """The character for each byte in a byte-level vocabulary: its own, or the next from 256 on."""
+    own = np.isin(np.arange(256), list(map(ord, ByteLevel.alphabet())))
+    return np.where(own, np.arange(256), 255 + np.cumsum(~own)).astype("<u2")
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for, if the tokenizer is one whose texts can be cut."""
     splitter, model = definition["pre_tokenizer"], definition["model"]
